@@ -8,6 +8,7 @@ invented here, so that no job writes to a machine-local folder on a cluster.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +39,21 @@ def build_session(master: str | None = None, app_name: str = "skein",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: callers on a cluster must configure it,
-    and tests set their own scratch folder.
+    On a cluster the setting is required.  Only a session running in local
+    mode, where every task shares the driver's disk, gets a fresh scratch
+    folder of its own when the setting is absent.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = sc.getConf().get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a folder shared by all executors")
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="run-")
+        if not path:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a folder shared by all executors")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
