@@ -7,14 +7,12 @@ shared folder; the fourteen university queries read that stored table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from skein.operators import graph as G
-from skein.session import shared_dir, work_path
+from skein.session import input_tag, shared_dir, work_path
 from skein.sources.ntriples import load_ntriples as parse_graph
 from skein.sources.ntriples import ntriples_lines, turtle_blocks
 from skein.sources.tables import read_table, write_table, write_text
@@ -111,16 +109,6 @@ def infer_defined_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ entailment
 
-def _input_tag(spark: SparkSession, path: str) -> str:
-    """A tag that changes when the input file changes (path, size, time)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(hpath)
-    key = f"{fs.makeQualified(hpath).toString()}|{st.getLen()}|{st.getModificationTime()}"
-    return hashlib.md5(key.encode()).hexdigest()[:16]
-
-
 def entailed_graph(spark: SparkSession, data_dir: str, domain_range: bool = False,
                    max_rounds: int = 100) -> DataFrame:
     """The stated and implied statements, stored once per input.
@@ -129,7 +117,7 @@ def entailed_graph(spark: SparkSession, data_dir: str, domain_range: bool = Fals
     file; later calls with the same input read the stored table.
     """
     src = f"{data_dir.rstrip('/')}/rdf_lines.parquet"
-    tag = _input_tag(spark, src) + ("-dr" if domain_range else "")
+    tag = input_tag(spark, src) + ("-dr" if domain_range else "")
     path = f"{shared_dir(spark)}/entailed/{tag}"
     try:
         return spark.read.parquet(path)

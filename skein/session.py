@@ -8,6 +8,7 @@ invented here, so that no job writes to a machine-local folder on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -69,3 +70,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def input_tag(spark: SparkSession, path: str) -> str:
+    """A short tag that changes when the file or folder at ``path`` changes
+    (qualified path, size and modification time)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(hpath)
+    key = f"{fs.makeQualified(hpath).toString()}|{st.getLen()}|{st.getModificationTime()}"
+    return hashlib.md5(key.encode()).hexdigest()[:16]
