@@ -40,27 +40,32 @@ def build_session(master: str | None = None, app_name: str = "skein",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required.  Only a session running in local
-    mode, where every task shares the driver's disk, gets a fresh scratch
-    folder of its own when the setting is absent.
+    This is the configured root, stable across applications, so stream
+    checkpoints, stored models and keyed tables found there survive a
+    restart.  On a cluster the setting is required; only a session running
+    in local mode, where every task shares the driver's disk, gets a fresh
+    scratch folder of its own when the setting is absent.  The session's
+    DataFrame checkpoints are directed below the same root.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-        if not path and sc.master.startswith("local"):
-            path = tempfile.mkdtemp(prefix="run-")
-        if not path:
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        current = sc.getCheckpointDir()
+        if current:
+            root = current.rstrip("/").rsplit("/", 1)[0]
+        elif sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="run-")
+        else:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; configure a folder shared by all executors")
-        sc.setCheckpointDir(path)
-        path = sc.getCheckpointDir()
-    return path.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one job's outputs."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
