@@ -61,3 +61,35 @@ def line_unit(seed: int | str, *parts: Column) -> Column:
 
 def safe_divide(a: Column, b: Column) -> Column:
     return F.try_divide(a, b)
+
+
+def contains_term(c: str | Column, term: str) -> Column:
+    """Case-sensitive substring test."""
+    return col_(c).contains(term)
+
+
+def blank_to_zero(c: str | Column) -> Column:
+    """Blank (after trimming) gives 0.0; a decimal number its value; other
+    text NULL."""
+    c = col_(c)
+    return F.when(F.trim(c) == "", F.lit(0.0)).otherwise(decimal_or_null(c))
+
+
+def fill_null(c: str | Column, default) -> Column:
+    return F.coalesce(col_(c), F.lit(default))
+
+
+def array_item(c: str | Column, i: int) -> Column:
+    """Element ``i`` counting from 0; NULL when out of range."""
+    return F.get(col_(c), i)
+
+
+def series_id(store: str | Column, dept: str | Column, date: str | Column) -> Column:
+    """``store_dept_yyyy-MM-dd``."""
+    return F.concat_ws("_", col_(store).cast("string"), col_(dept).cast("string"),
+                       F.date_format(col_(date), "yyyy-MM-dd"))
+
+
+def sha256_hex(c: str | Column) -> Column:
+    """Lower-case hex SHA-256 of the UTF-8 bytes."""
+    return F.sha2(col_(c), 256)

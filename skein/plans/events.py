@@ -12,8 +12,6 @@ The ``*_SQL`` constants state the same results in plain SQL over a view named
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from skein.sources.events import (
     GEO_COORD_FIELDS,
     SIGNED_INT_FIELDS,
     events_from_lines,
-    rejected_lines,
+    parse_event_lines,
 )
 from skein.sources.tables import read_table, write_table, write_text
 
@@ -50,19 +48,26 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_news_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the export into a typed events table and a quarantine.
 
-    Writes the valid events and the rejected lines (file, line number, reason)
-    as Parquet tables, and a one-row count table of read, valid and rejected
-    lines; returns the typed events read back from the written table.
+    The lines are scanned and parsed once: a single write partitioned by a
+    validity flag holds the typed events and, for bad lines only, the raw
+    text and the reason.  A one-row table counts read, valid and rejected
+    lines; the typed events are returned from the written table.
     """
     lines = load_lines(spark, data_dir)
+    parsed = parse_event_lines(lines, keep=("source_file", "line_no", "line"))
+    bad = F.col("reject_reason").isNotNull()
     out = work_path(spark, "news_events")
-    write_table(events_from_lines(lines), f"{out}/events")
-    write_table(rejected_lines(lines), f"{out}/rejects")
-    events = spark.read.parquet(f"{out}/events")
-    rejects = spark.read.parquet(f"{out}/rejects")
-    counts = {"read": lines.count(), "valid": events.count(), "rejected": rejects.count()}
+    (parsed.select(*EVENT_COLUMNS, F.col("reject_reason").alias("reason"),
+                   F.when(bad, F.col("line")).alias("raw_line"), (~bad).alias("valid"))
+     .write.mode("overwrite").partitionBy("valid").parquet(f"{out}/parsed"))
+    stored = spark.read.parquet(f"{out}/parsed")
+    valid_part = F.col("valid").cast("string") == "true"
+    events = stored.filter(valid_part).select(*EVENT_COLUMNS)
+    rejects = stored.filter(~valid_part).select(
+        "source_file", "line_no", "reason", F.col("raw_line").alias("line"))
+    valid, rejected = events.count(), rejects.count()
+    counts = {"read": valid + rejected, "valid": valid, "rejected": rejected}
     spark.createDataFrame([counts]).write.mode("overwrite").json(f"{out}/counts")
-    spark.sparkContext.setJobDescription(f"ingest_news_events counts {json.dumps(counts)}")
     return events
 
 
