@@ -452,3 +452,59 @@ def table_to_triples(df: DataFrame, id_col: str, base: str, class_name: str) ->
             F.lit(base + f.name).alias("p"), _literal_text(F.col(f.name), tname).alias("o"),
             F.lit("literal").alias("o_kind"), F.lit(XSD + xsd).alias("datatype"))))
     return df.select(subject.alias("s"), F.inline(F.array_compact(F.array(*cells))))
+
+
+def match_union(graph: DataFrame, alternatives: Sequence[Sequence[tuple[str, str, str]]],
+                patterns: Sequence[tuple[str, str, str]], select: Sequence[str]) -> DataFrame:
+    """Bag union of alternative pattern groups (each binding the same
+    variables), joined to further patterns; distinct bindings of ``select``.
+
+    For example a relation stated in either direction: ``[[(?a, p, ?b)],
+    [(?b, p, ?a)]]``.
+    """
+    branches = []
+    for alt in alternatives:
+        b = None
+        for s, p, o in alt:
+            m = match_pattern(graph, s, p, o)
+            b = m if b is None else b.join(m, [c for c in m.columns if c in b.columns])
+        branches.append(b)
+    cols = sorted(set(branches[0].columns))
+    out = branches[0].select(*cols)
+    for b in branches[1:]:
+        out = out.unionByName(b.select(*cols))
+    for s, p, o in patterns:
+        m = match_pattern(graph, s, p, o)
+        shared = [c for c in m.columns if c in out.columns]
+        if not shared:
+            raise ValueError(f"pattern {(s, p, o)} shares no variable with earlier patterns")
+        out = out.join(m, shared)
+    return out.select(*select).distinct()
+
+
+def graph_merge(*graphs: DataFrame) -> DataFrame:
+    """Set union of graphs (data graphs and vocabularies alike)."""
+    out = graphs[0].select(*COLUMNS)
+    for g in graphs[1:]:
+        out = out.unionByName(g.select(*COLUMNS))
+    return out.distinct()
+
+
+def schema_to_ontology(df: DataFrame, base: str, class_name: str,
+                       groups: dict[str, str] | None = None) -> DataFrame:
+    """Describe a table's columns as vocabulary triples: the row class, one
+    datatype property per column with its domain and XSD range, and an
+    optional grouping of columns into named parts (``{column: group}``)."""
+    spark = df.sparkSession
+    cls = base + class_name
+    rows = [(cls, RDF_TYPE, OWL + "Class", "iri", None, None)]
+    for f in df.schema.fields:
+        tname = f.dataType.simpleString()
+        xsd = "decimal" if tname.startswith("decimal") else _XSD_BY_TYPE.get(tname, "string")
+        prop = base + f.name
+        rows += [(prop, RDF_TYPE, OWL + "DatatypeProperty", "iri", None, None),
+                 (prop, DOMAIN, cls, "iri", None, None),
+                 (prop, RANGE, XSD + xsd, "iri", None, None)]
+        if groups and f.name in groups:
+            rows.append((prop, RDFS + "member", base + groups[f.name], "iri", None, None))
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in COLUMNS))

@@ -87,3 +87,18 @@ def price_lookup(requests: DataFrame, menu: DataFrame, body_col: str = "body") -
                .when(F.col("_price").isNull(), "unknown_item").otherwise("price"))
     return joined.select(*requests.columns, item.alias("food_item"), outcome.alias("outcome"),
                          F.when(outcome == "price", F.col("_price")).alias("price"))
+
+
+def expand_order_lines(baskets: DataFrame, menu: DataFrame, order_col: str = "food_order_id",
+                       item_cols: list[str] | None = None) -> DataFrame:
+    """One priced line per menu item in each basket.
+
+    ``baskets`` has one row per order and one quantity column per menu item
+    (named as the item); each quantity becomes a line priced from the menu
+    with that item's own quantity.
+    """
+    items = item_cols or [c for c in baskets.columns if c != order_col]
+    long = baskets.unpivot([order_col], items, "food_item", "quantity")
+    prices = _menu_side(menu.select("food_item", "price"))
+    return long.join(prices, "food_item", "left").select(order_col, "food_item", "quantity",
+                                                         "price")

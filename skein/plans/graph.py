@@ -114,19 +114,25 @@ def entailed_graph(spark: SparkSession, data_dir: str, domain_range: bool = Fals
     """The stated and implied statements, stored once per input.
 
     The result is written below the shared folder under a tag of the input
-    file; later calls with the same input read the stored table.
+    file, in folders by predicate; later calls with the same input read the
+    stored table.
     """
     src = f"{data_dir.rstrip('/')}/rdf_lines.parquet"
     tag = input_tag(spark, src) + ("-dr" if domain_range else "")
     path = f"{shared_dir(spark)}/entailed/{tag}"
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).select(*G.COLUMNS)
     except AnalysisException:
         pass
     full = G.entail(load_graph(spark, data_dir), domain_range=domain_range,
                     max_rounds=max_rounds)
-    write_table(full, path)
-    return spark.read.parquet(path)
+    # Folders by predicate let pattern filters skip whole predicates; the
+    # range layout on (p, o, s) spreads the largest predicate (rdf:type) over
+    # many writing tasks and sorts files so constant objects prune row groups.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (full.repartitionByRange(parts, "p", "o", "s").write.mode("overwrite")
+     .partitionBy("p").parquet(path))
+    return spark.read.parquet(path).select(*G.COLUMNS)
 
 
 def graph_entailment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,3 +128,25 @@ def turtle_blocks(triples: DataFrame) -> DataFrame:
     return (parts.groupBy("subj")
             .agg(F.array_join(F.array_sort(F.collect_list("po")), " ;\n    ").alias("_b"))
             .select(F.concat(F.col("subj"), F.lit(" "), F.col("_b"), F.lit(" .")).alias("block")))
+
+
+def convert_rdf(spark, src: str, in_format: str, out_format: str, dst: str) -> DataFrame:
+    """Convert a graph dump between formats; unknown names are rejected.
+
+    Reads N-Triples files (blank nodes scoped per file) and writes
+    N-Triples or Turtle text.
+    """
+    if in_format != "ntriples":
+        raise ValueError(f"unknown input format {in_format!r}")
+    lines = spark.read.text(src).select(F.col("_metadata.file_path").alias("file_name"),
+                                        F.monotonically_increasing_id().alias("line_no"),
+                                        F.col("value").alias("line"))
+    triples, _ = load_ntriples(lines)
+    if out_format == "ntriples":
+        out = ntriples_lines(triples)
+    elif out_format == "turtle":
+        out = turtle_blocks(triples).withColumnRenamed("block", "line")
+    else:
+        raise ValueError(f"unknown output format {out_format!r}")
+    out.write.mode("overwrite").text(dst)
+    return out

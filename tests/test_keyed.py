@@ -117,3 +117,32 @@ def test_scalar_functions(spark):
     assert r.h == "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
     d = spark.createDataFrame([("2013-03-12",)], "d string").select(F.to_date("d").alias("d"))
     assert d.select(S.series_id(F.lit(1), F.lit(1), "d")).first()[0] == "1_1_2013-03-12"
+
+
+def test_graph_helpers(spark):
+    from skein.operators import graph as G
+    rows = [("s", "http://x/wrote", "KingLear", "iri", None, None),
+            ("a", "http://x/married", "s", "iri", None, None)]
+    g = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in G.COLUMNS))
+    both = G.match_union(g, [[("?p", "http://x/married", "?q")], [("?q", "http://x/married", "?p")]],
+                         [("?p", "http://x/wrote", "?w")], ["p", "q", "w"])
+    assert [tuple(r) for r in both.collect()] == [("s", "a", "KingLear")]
+    assert G.graph_merge(g, g).count() == 2
+    onto = G.schema_to_ontology(spark.createDataFrame([(1, "x")], "k long, v string"),
+                                "http://d/", "Row", {"v": "Item"})
+    assert onto.filter(F.col("p") == G.RANGE).count() == 2
+
+
+def test_text_and_order_helpers(spark):
+    from skein.operators import orders as O
+    from skein.operators import text as X
+    df = spark.createDataFrame([(["TITLE", "PERSON", "PERSON"],)], "t array<string>")
+    r = df.select(X.tag_signature(F.col("t")).alias("a"),
+                  X.tag_signature(F.col("t"), collapse=False).alias("b")).first()
+    assert (r.a, r.b) == ("PERSON", "TITLE_PERSON_PERSON")
+    baskets = spark.createDataFrame([(7, 2, 0, 9, 3)], "food_order_id long, a long, b long, "
+                                                       "c long, d long")
+    menu = spark.createDataFrame([("a", 2), ("b", 4), ("c", 1), ("d", 3)],
+                                 "food_item string, price long")
+    lines = O.expand_order_lines(baskets, menu)
+    assert O.order_totals(lines).first().total == 22
