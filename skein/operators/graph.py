@@ -8,9 +8,10 @@ closed with iterative joins and broadcast only after their size is checked.
 
 :func:`entail` applies the rules together until nothing new appears.  It is
 semi-naive: each round applies the one-fact rules only to the statements that
-are new in that round, joins new statements of a transitive property to both
-sides of the old ones, and cuts the lineage of the growing graph by writing it
-to the shared checkpoint folder.  It raises instead of returning part of the
+are new in that round and joins new statements of a transitive property to
+both sides of the old ones.  Only each round's new statements are written to
+the shared checkpoint folder; the graph is the union of those pieces, so the
+plan never grows beyond one scan per round and nothing is rewritten.  It raises instead of returning part of the
 result when the round limit is reached.
 """
 
@@ -111,7 +112,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 100,
         fresh = cut_lineage(step.join(closure, cols, "left_anti"))
         if fresh.isEmpty():
             return closure
-        closure = cut_lineage(closure.unionByName(fresh))
+        closure = closure.unionByName(fresh)
         delta = fresh
     raise RoundLimitError(f"transitive closure did not converge in {max_rounds} rounds")
 
@@ -349,7 +350,7 @@ def entail(graph: DataFrame, rules: Sequence[str] = RULES, domain_range: bool =
         fresh = cut_lineage(minus(derived, g))
         if fresh.isEmpty():
             return g
-        g = cut_lineage(g.unionByName(fresh))
+        g = g.unionByName(fresh)
         delta = fresh
         if groups is not None and _joins_groups(fresh, groups):
             groups = alias_groups(g, max_rounds)

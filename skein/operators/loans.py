@@ -204,3 +204,18 @@ def confusion_matrix(scored: DataFrame, label: str = "label",
     cells = scored.sparkSession.range(1).select(F.inline(grid))
     return cells.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("count", F.lit(0)).alias("count"))
+
+
+# Raw columns kept and encodings added for the two smaller feature sets.
+PRESETS = {
+    "four": ["loan_amnt", "termInt", "gradeInt", "subgradeInt"],
+    "ten": ["loan_amnt", "int_rate", "installment", "termInt", "gradeInt", "subgradeInt",
+            "emp_length_int", "annual_incInt", "verification_status_double",
+            "pymnt_plan_double"],
+}
+
+
+def append_features(raw: DataFrame, preset: str = "ten") -> DataFrame:
+    """Keep the raw columns and add the encodings a preset needs."""
+    wanted = set(PRESETS[preset])
+    return raw.withColumns({dst: fn(F.col(src)) for src, dst, fn in CLEAN_SPEC if dst in wanted})

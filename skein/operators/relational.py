@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.scalar import line_unit
+from skein.session import cut_lineage
 
 # A table of per-block row counts is broadcast only below this many rows.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -38,7 +39,9 @@ def dense_index(df: DataFrame, order: str, group: Sequence[str] = (),
     group = list(group)
     block = F.floor(F.col(order) / F.lit(block_size)).cast("bigint").alias("_block")
     blocked = df.withColumn("_block", block)
-    counts = blocked.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    # The count table is small (one row per block); checkpointing it means the
+    # input is scanned once for counting and once for numbering.
+    counts = cut_lineage(blocked.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_n")))
     w_off = Window.partitionBy(*group).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_block",

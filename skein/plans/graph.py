@@ -305,3 +305,12 @@ ORDERS_TO_TRIPLES_SQL = (
             ("o_orderdate", "strftime(o_orderdate, '%Y-%m-%dT%H:%M:%S')", "dateTime"),
             ("o_orderpriority", "o_orderpriority", "string"),
         ]))
+
+_TERM_S = "CASE WHEN starts_with(s, '_:') THEN '_:b' || substr(md5(s), 1, 16) ELSE '<' || s || '>' END"
+EXPORT_NTRIPLES_SQL = (
+    f"WITH {NTRIPLES_CTE} SELECT {_TERM_S} || ' <' || p || '> ' || CASE "
+    "WHEN o_kind = 'bnode' THEN '_:b' || substr(md5(o), 1, 16) WHEN o_kind = 'iri' THEN "
+    "'<' || o || '>' ELSE '\"' || replace(replace(replace(replace(o, '\\', '\\\\'), '\"', "
+    "'\\\"'), chr(10), '\\n'), chr(13), '\\r') || '\"' || CASE WHEN lang IS NOT NULL THEN "
+    "'@' || lang WHEN datatype IS NOT NULL THEN '^^<' || datatype || '>' ELSE '' END END "
+    "|| ' .' AS line FROM triples")

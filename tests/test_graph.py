@@ -226,3 +226,20 @@ def test_orders_to_triples_and_lookup(spark, sf001, odd):
     for d in (sf001, odd):
         assert_same(GP.orders_to_triples(spark, d), GP.ORDERS_TO_TRIPLES_SQL, d)
         assert_same(GP.purchase_order_lookup(spark, d), GP.PURCHASE_ORDER_LOOKUP_SQL, d)
+
+
+def test_export_ntriples_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_same(GP.export_ntriples(spark, d), GP.EXPORT_NTRIPLES_SQL, d)
+
+
+def test_turtle_export_keeps_every_triple(spark, sf001):
+    blocks = [r.block for r in GP.export_turtle(spark, sf001).collect()]
+    lines = set()
+    for b in blocks:
+        assert b.endswith(" .")
+        subj, rest = b[:-2].split(" ", 1)
+        for po in rest.split(" ;\n    "):
+            lines.add(f"{subj} {po} .")
+    want = {r.line for r in GP.export_ntriples(spark, sf001).collect()}
+    assert lines == want

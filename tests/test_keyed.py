@@ -146,3 +146,38 @@ def test_text_and_order_helpers(spark):
                                  "food_item string, price long")
     lines = O.expand_order_lines(baskets, menu)
     assert O.order_totals(lines).first().total == 22
+
+
+def test_dense_index_across_blocks(spark):
+    # Gaps in the order column and groups spanning several blocks.
+    rows = [("a", n) for n in (1, 2, 5, 9, 10, 11, 30)] + [("b", n) for n in (3, 4, 100)]
+    df = spark.createDataFrame(rows, "g string, n long")
+    per_group = R.dense_index(df, "n", ["g"], "i", block_size=3)
+    got = sorted((r.g, r.n, r.i) for r in per_group.collect())
+    want = sorted([("a", n, i) for i, n in enumerate((1, 2, 5, 9, 10, 11, 30))]
+                  + [("b", n, i) for i, n in enumerate((3, 4, 100))])
+    assert got == want
+    overall = sorted((r.n, r.i) for r in R.dense_index(df, "n", [], "i", block_size=4).collect())
+    assert [i for _, i in overall] == list(range(10))
+    assert [n for n, _ in overall] == sorted(n for _, n in rows)
+
+
+def test_series_helpers(spark):
+    from skein.operators import loans as L
+    from skein.operators import timeseries as T
+    df = spark.createDataFrame([(1, 1, "2022-01-07", 10.0), (1, 1, "2022-01-14", 20.0),
+                                (1, 1, "2022-01-21", 30.0), (2, 1, "2022-01-07", 5.0)],
+                               "store int, dept int, date string, x double") \
+        .withColumn("date", F.to_date("date"))
+    z = {(r.store, str(r.date)): r.x for r in T.standardize_by_series(df, ["store", "dept"], ["x"])
+         .collect()}
+    assert z[(1, "2022-01-07")] == -1.0 and z[(1, "2022-01-21")] == 1.0 and z[(2, "2022-01-07")] == 0.0
+    cov = df.select("date", *[F.lit(1.0).alias(c) for c in T.COVARIATES],
+                    F.lit(False).alias("is_holiday"))
+    feats = T.features_onehot(cov).first().features
+    assert len(feats) == 65 and sum(feats[:54]) == 1.0
+    raw = spark.createDataFrame([("1000", " 36 months", "B", "B2", "x", "y")],
+                                "loan_amnt string, term string, grade string, sub_grade string, "
+                                "a string, b string")
+    out = L.append_features(raw, "four").first()
+    assert (out.loan_amnt, out.termInt, out.gradeInt, out.subgradeInt) == ("1000", 36, 1, 2)
