@@ -119,7 +119,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 100,
 
 def transitive_rule(graph: DataFrame, schema: "Schema", max_rounds: int = 100) -> DataFrame:
     """Closure of every transitive property over IRI and blank-node objects."""
-    props = _small(schema.transitive.withColumnRenamed("prop", "p"))
+    props = schema.transitive.withColumnRenamed("prop", "p")
     edges = (graph.filter(F.col("o_kind") != "literal").join(props, "p")
              .select("p", F.col("s").alias("a"), F.col("o").alias("b")))
     closed = transitive_closure(edges, max_rounds, key=["p"])
@@ -176,19 +176,25 @@ def class_definitions(graph: DataFrame) -> DataFrame:
 
 
 def read_schema(graph: DataFrame, max_rounds: int = 100) -> Schema:
+    """Schema tables, each checkpointed once and marked for broadcast once
+    its row count is known to be within the limit."""
     inv = graph.filter(F.col("p") == INVERSE).select(F.col("s").alias("a"), F.col("o").alias("b"))
+
+    def fixed(df: DataFrame) -> DataFrame:
+        return _small(cut_lineage(df))
+
     return Schema(
-        subclass=transitive_closure(_edges(graph, SUBCLASS), max_rounds),
-        subproperty=transitive_closure(_edges(graph, SUBPROPERTY), max_rounds),
-        inverse=cut_lineage(inv.unionByName(inv.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                            .distinct()),
-        transitive=cut_lineage(graph.filter((F.col("p") == RDF_TYPE) & (F.col("o") == TRANSITIVE))
-                               .select(F.col("s").alias("prop")).distinct()),
-        domain=cut_lineage(graph.filter(F.col("p") == DOMAIN)
-                           .select(F.col("s").alias("prop"), F.col("o").alias("cls")).distinct()),
-        range=cut_lineage(graph.filter(F.col("p") == RANGE)
-                          .select(F.col("s").alias("prop"), F.col("o").alias("cls")).distinct()),
-        definitions=cut_lineage(class_definitions(graph)),
+        subclass=_small(transitive_closure(_edges(graph, SUBCLASS), max_rounds)),
+        subproperty=_small(transitive_closure(_edges(graph, SUBPROPERTY), max_rounds)),
+        inverse=fixed(inv.unionByName(inv.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                      .distinct()),
+        transitive=fixed(graph.filter((F.col("p") == RDF_TYPE) & (F.col("o") == TRANSITIVE))
+                         .select(F.col("s").alias("prop")).distinct()),
+        domain=fixed(graph.filter(F.col("p") == DOMAIN)
+                     .select(F.col("s").alias("prop"), F.col("o").alias("cls")).distinct()),
+        range=fixed(graph.filter(F.col("p") == RANGE)
+                    .select(F.col("s").alias("prop"), F.col("o").alias("cls")).distinct()),
+        definitions=fixed(class_definitions(graph)),
     )
 
 
@@ -197,7 +203,7 @@ def read_schema(graph: DataFrame, max_rounds: int = 100) -> Schema:
 def subclass_rule(facts: DataFrame, schema: Schema, with_schema: bool = True) -> DataFrame:
     """(x type C), C below D gives (x type D); also the closed subclass pairs."""
     types = facts.filter(F.col("p") == RDF_TYPE).select("s", F.col("o").alias("a"))
-    up = types.join(_small(schema.subclass), "a").select(*type_triples(F.col("s"), F.col("b")))
+    up = types.join(schema.subclass, "a").select(*type_triples(F.col("s"), F.col("b")))
     if not with_schema:
         return up
     closed = schema.subclass.select(*resource_triple(F.col("a"), F.lit(SUBCLASS), F.col("b")))
@@ -206,7 +212,7 @@ def subclass_rule(facts: DataFrame, schema: Schema, with_schema: bool = True) ->
 
 def subproperty_rule(facts: DataFrame, schema: Schema, with_schema: bool = True) -> DataFrame:
     """(s P o), P below Q gives (s Q o); also the closed sub-property pairs."""
-    up = (facts.join(_small(schema.subproperty.withColumnRenamed("a", "p")), "p")
+    up = (facts.join(schema.subproperty.withColumnRenamed("a", "p"), "p")
           .select("s", F.col("b").alias("p"), "o", "o_kind", "datatype", "lang"))
     if not with_schema:
         return up
@@ -218,15 +224,15 @@ def subproperty_rule(facts: DataFrame, schema: Schema, with_schema: bool = True)
 def inverse_rule(facts: DataFrame, schema: Schema) -> DataFrame:
     """(s P o), P inverse of Q, o not a literal gives (o Q s)."""
     res = facts.filter(F.col("o_kind") != "literal")
-    return (res.join(_small(schema.inverse.withColumnRenamed("a", "p")), "p")
+    return (res.join(schema.inverse.withColumnRenamed("a", "p"), "p")
             .select(*resource_triple(F.col("o"), F.col("b"), F.col("s"))))
 
 
 def domain_range_rule(facts: DataFrame, schema: Schema) -> DataFrame:
-    dom = (facts.join(_small(schema.domain.withColumnRenamed("prop", "p")), "p")
+    dom = (facts.join(schema.domain.withColumnRenamed("prop", "p"), "p")
            .select(*type_triples(F.col("s"), F.col("cls"))))
     rng = (facts.filter(F.col("o_kind") != "literal")
-           .join(_small(schema.range.withColumnRenamed("prop", "p")), "p")
+           .join(schema.range.withColumnRenamed("prop", "p"), "p")
            .select(*type_triples(F.col("o"), F.col("cls"))))
     return dom.unionByName(rng)
 
@@ -234,7 +240,7 @@ def domain_range_rule(facts: DataFrame, schema: Schema) -> DataFrame:
 def defined_class_rule(facts: DataFrame, schema: Schema) -> DataFrame:
     """x gets class C when (x type base), (x P y) and (y type filler) hold for
     a definition (C, base, P, filler); a stated member of C gets the base."""
-    d = _small(schema.definitions)
+    d = schema.definitions
     types = facts.filter(F.col("p") == RDF_TYPE).select(F.col("s").alias("x"),
                                                         F.col("o").alias("t"))
     links = (facts.filter(F.col("o_kind") != "literal")
@@ -252,7 +258,7 @@ def defined_class_rule(facts: DataFrame, schema: Schema) -> DataFrame:
 def transitive_step(delta: DataFrame, graph: DataFrame, schema: Schema) -> DataFrame:
     """New (a P c) from a new (a P b) followed by a known (b P c), or a known
     (a P b) followed by a new (b P c), for each transitive P."""
-    props = _small(schema.transitive.withColumnRenamed("prop", "p"))
+    props = schema.transitive.withColumnRenamed("prop", "p")
     d = delta.filter(F.col("o_kind") != "literal").join(props, "p").select(
         F.col("s").alias("ds"), F.col("p").alias("dp"), F.col("o").alias("do"))
     g = graph.filter(F.col("o_kind") != "literal").join(props, "p").select(

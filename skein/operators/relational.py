@@ -25,30 +25,31 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 
 def dense_index(df: DataFrame, order: str, group: Sequence[str] = (),
-                index_col: str = "row_index", block_size: int = 1 << 20) -> DataFrame:
-    """Dense 0-based position of each row by ``group`` then integral ``order``.
-
-    ``order`` must be unique within a group.  Rows are cut into blocks of
-    ``block_size`` order values; one aggregation counts the rows per block, a
-    window over that small count table turns counts into starting offsets, and
-    each row's index is its block offset plus its rank inside the block.  No
-    window ever spans more than one block, so a group holding a third of all
-    rows is still spread over many tasks, and there is no global sort.
-    With no ``group`` the index runs over the whole table.
+                index_col: str = "row_index", block_size: int = 1 << 20,
+                prefix: Sequence[str] = ()) -> DataFrame:
+    """Dense 0-based position of each row by ``prefix`` columns then the
+    integral ``order`` column, restarting in each ``group``.
+
+    ``order`` must be unique within a group and prefix value.  Rows are cut
+    into blocks of ``block_size`` order values; one aggregation counts the
+    rows per block (a small table, checkpointed), a window over that table
+    turns counts into starting offsets, and each row's index is its block
+    offset plus its rank inside the block.  No window ever spans more than
+    one block, so a group or prefix value holding a third of all rows is
+    still spread over many tasks, and there is no global sort.
     """
-    group = list(group)
+    group, prefix = list(group), list(prefix)
     block = F.floor(F.col(order) / F.lit(block_size)).cast("bigint").alias("_block")
     blocked = df.withColumn("_block", block)
+    keys = [*group, *prefix, "_block"]
     # The count table is small (one row per block); checkpointing it means the
     # input is scanned once for counting and once for numbering.
-    counts = cut_lineage(blocked.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_n")))
-    w_off = Window.partitionBy(*group).orderBy("_block").rowsBetween(
+    counts = cut_lineage(blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    w_off = Window.partitionBy(*group).orderBy(*prefix, "_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_block",
-                            F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_offset"))
-    n_blocks = counts.count()
-    joined = blocked.join(_maybe_broadcast(offsets, n_blocks), [*group, "_block"])
-    w_in = Window.partitionBy(*group, "_block").orderBy(order)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_offset"))
+    joined = blocked.join(_maybe_broadcast(offsets, counts.count()), keys)
+    w_in = Window.partitionBy(*keys).orderBy(order)
     return (joined.withColumn(index_col, (F.col("_offset") + F.row_number().over(w_in) - 1)
                               .cast("bigint"))
             .drop("_block", "_offset"))

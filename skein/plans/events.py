@@ -12,7 +12,7 @@ The ``*_SQL`` constants state the same results in plain SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import relational as R
@@ -27,7 +27,7 @@ from skein.sources.events import (
     events_from_lines,
     parse_event_lines,
 )
-from skein.sources.tables import read_table, write_table, write_text
+from skein.sources.tables import read_table, spread, write_table, write_text
 
 HALF_YEAR_CUT = 20250630
 GEO_COLUMNS = ["actor1_geo_lat", "actor1_geo_long", "actor2_geo_lat", "actor2_geo_long",
@@ -35,7 +35,7 @@ GEO_COLUMNS = ["actor1_geo_lat", "actor1_geo_long", "actor2_geo_lat", "actor2_ge
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "event_lines")
+    return spread(read_table(spark, data_dir, "event_lines"))
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,21 +281,12 @@ def event_join_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_global_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0-based position of every event in (file, line) order.
 
-    The index is built per (file, block of lines) with offsets from a small
-    count table, so no single task sees more than one block.
+    Positions come from per-(file, block of lines) counts turned into
+    offsets, so no single task numbers more than one block of lines.
     """
     events = load_events(spark, data_dir).select("source_file", "line_no", "global_event_id")
-    files = events.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
-    # Position of each file's first event: file counts summed in file order.
-    # One row per file is small enough for a single-partition window.
-    w = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    file_off = files.select("source_file",
-                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_file_off"))
-    n_files = files.count()
-    within = R.dense_index(events, "line_no", ["source_file"], "_pos")
-    joined = within.join(R._maybe_broadcast(file_off, n_files), "source_file")
-    return joined.select((F.col("_file_off") + F.col("_pos")).cast("bigint").alias("row_index"),
-                         "source_file", "line_no", "global_event_id")
+    return R.dense_index(events, "line_no", prefix=["source_file"]).select(
+        "row_index", "source_file", "line_no", "global_event_id")
 
 
 def event_position_join(spark: SparkSession, data_dir: str, file_a: str | None = None,

@@ -15,7 +15,7 @@ from skein.operators import graph as G
 from skein.session import input_tag, shared_dir, work_path
 from skein.sources.ntriples import load_ntriples as parse_graph
 from skein.sources.ntriples import ntriples_lines, turtle_blocks
-from skein.sources.tables import read_table, write_table, write_text
+from skein.sources.tables import read_table, spread, write_table, write_text
 
 UB = "http://onto.example.org/univ-bench#"
 ORDERS_BASE = "http://data.example.org/orders/"
@@ -24,7 +24,7 @@ RDF_FORMATS = ("ntriples", "turtle")
 
 def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct statements of the N-Triples lines (malformed lines skipped)."""
-    triples, _ = parse_graph(read_table(spark, data_dir, "rdf_lines"))
+    triples, _ = parse_graph(spread(read_table(spark, data_dir, "rdf_lines")))
     return triples
 
 

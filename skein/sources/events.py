@@ -73,7 +73,10 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line",
     does not have exactly 58 fields, or ``bad_<field>`` for the first field
     that does not parse.  Columns named in ``keep`` are carried through.
     """
-    split = lines.select(*keep, F.split(F.col(line_col), "\t", -1).alias("_f"))
+    # The split array is produced by a generator (one element), so predicate
+    # pushdown cannot inline the split into every field check downstream.
+    split = lines.select(*keep, F.explode(F.array(F.split(F.col(line_col), "\t", -1)))
+                         .alias("_f"))
     f = F.col("_f")
     typed = [_typed_field(i, f).alias(EVENT_FIELDS[i]) for i in range(N_FIELDS)]
     reason = F.when(F.size(f) != N_FIELDS, F.lit("field_count"))

@@ -35,3 +35,16 @@ def write_text(df: DataFrame, column: str, path: str) -> str:
     """Write one line per row from a string column."""
     df.select(column).write.mode("overwrite").text(path)
     return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table with fewer input partitions than the cluster has cores.
+
+    CPU-heavy parsing of a small file would otherwise run on one or two
+    tasks.  Large inputs already have more partitions than cores and are
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

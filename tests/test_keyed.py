@@ -181,3 +181,11 @@ def test_series_helpers(spark):
                                 "a string, b string")
     out = L.append_features(raw, "four").first()
     assert (out.loan_amnt, out.termInt, out.gradeInt, out.subgradeInt) == ("1000", 36, 1, 2)
+
+
+def test_dense_index_with_prefix(spark):
+    rows = [("f2", 1), ("f1", 7), ("f1", 2), ("f2", 9), ("f3", 4)]
+    df = spark.createDataFrame(rows, "f string, n long")
+    got = sorted((r.i, r.f, r.n) for r in R.dense_index(df, "n", prefix=["f"], index_col="i",
+                                                         block_size=2).collect())
+    assert got == [(i, f, n) for i, (f, n) in enumerate(sorted(rows))]
