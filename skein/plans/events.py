@@ -35,6 +35,7 @@ GEO_COLUMNS = ["actor1_geo_lat", "actor1_geo_long", "actor2_geo_lat", "actor2_ge
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw export lines (source_file, line_no, line), spread over all cores when small."""
     return spread(read_table(spark, data_dir, "event_lines"))
 
 
@@ -140,6 +141,7 @@ def export_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- aggregates
 
 def event_actor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per actor1 code; every valid line counts, the empty code is a key."""
     events = load_events(spark, data_dir)
     return events.groupBy("actor1_code").agg(F.count(F.lit(1)).alias("events"))
 
@@ -155,6 +157,7 @@ def duplicate_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event count and 64-bit sums of mentions, sources and articles (0 when empty)."""
     events = load_events(spark, data_dir)
     return events.agg(
         F.count(F.lit(1)).alias("events"),
@@ -164,14 +167,17 @@ def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_geo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, population deviation and variance, min and max of each geo coordinate, blank coordinates counted as 0."""
     return R.column_summaries(load_events(spark, data_dir), GEO_COLUMNS)
 
 
 def goldstein_histogram(spark: SparkSession, data_dir: str, buckets: int = 5) -> DataFrame:
+    """Equal-width Goldstein-scale buckets between the minimum and maximum, empty buckets included."""
     return R.equal_width_histogram(load_events(spark, data_dir), "goldstein_scale", buckets)
 
 
 def goldstein_top_bottom(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k highest and k lowest Goldstein scales, ties by id, file and line."""
     return R.top_and_bottom(load_events(spark, data_dir), "goldstein_scale", k,
                             ["global_event_id", "source_file", "line_no"],
                             ["global_event_id", "goldstein_scale", "source_file", "line_no"])
@@ -179,6 +185,7 @@ def goldstein_top_bottom(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 def approx_distinct_year_actor(spark: SparkSession, data_dir: str,
                                rsd: float = 0.05) -> DataFrame:
+    """HyperLogLog estimate of distinct (year, actor1 code) pairs."""
     events = load_events(spark, data_dir)
     return events.agg(F.approx_count_distinct(F.struct("year", "actor1_code"), rsd)
                       .cast("double").alias("distinct_estimate"))
@@ -186,12 +193,14 @@ def approx_distinct_year_actor(spark: SparkSession, data_dir: str,
 
 def approx_distinct_actors_by_year(spark: SparkSession, data_dir: str,
                                    rsd: float = 0.05) -> DataFrame:
+    """HyperLogLog estimate of distinct actor1 codes per year."""
     events = load_events(spark, data_dir)
     return events.groupBy("year").agg(
         F.approx_count_distinct("actor1_code", rsd).cast("double").alias("actors_estimate"))
 
 
 def actor_year_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicographic minimum and maximum (year, actor1 code) pair; no row when empty."""
     events = load_events(spark, data_dir)
     pair = F.struct("year", "actor1_code")
     one = events.agg(F.min(pair).alias("lo"), F.max(pair).alias("hi"))
@@ -201,6 +210,7 @@ def actor_year_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_actor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct ids labelled BUS (actor1 code exactly 'BUS') or NOT_BUS."""
     events = load_events(spark, data_dir)
     label = F.when(F.col("actor1_code") == "BUS", "BUS").otherwise("NOT_BUS")
     return events.groupBy(label.alias("label")).agg(
@@ -209,6 +219,7 @@ def business_actor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_event_per_actor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor1 code, the event with the greatest date_added (ties by id, file, line)."""
     events = load_events(spark, data_dir)
     return R.latest_by_key(events, ["actor1_code"],
                            ["date_added", "global_event_id", "source_file", "line_no"],
@@ -234,6 +245,7 @@ def actor_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per non-empty actor code, its sorted distinct event ids as actor1 and as actor2."""
     events = load_events(spark, data_dir)
     return R.sorted_distinct_lists(events, "actor_code", "global_event_id",
                                    {"as_actor1": "actor1_code", "as_actor2": "actor2_code"},
@@ -247,17 +259,20 @@ def _ids(df: DataFrame) -> DataFrame:
 
 
 def events_for_country(spark: SparkSession, data_dir: str, country: str = "USA") -> DataFrame:
+    """Events whose actor2 country code equals ``country`` exactly."""
     events = load_events(spark, data_dir)
     return _ids(events.filter(F.col("actor2_country_code") == F.lit(country)))
 
 
 def events_in_id_range(spark: SparkSession, data_dir: str, lo: int = 900000000000,
                        hi: int = 900000099999) -> DataFrame:
+    """Events whose id lies in [lo, hi]; repeated lines each give a row."""
     events = load_events(spark, data_dir)
     return _ids(events.filter(F.col("global_event_id").between(lo, hi)))
 
 
 def six_char_actor_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose actor1 code is exactly six characters long."""
     events = load_events(spark, data_dir)
     return (events.filter(F.char_length("actor1_code") == 6)
             .select("source_file", "line_no", "actor1_code"))
@@ -272,6 +287,7 @@ def _halves(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def event_join_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inner, left, right, full and anti joins on event id between first- and second-half events."""
     left, right = _halves(load_events(spark, data_dir))
     return R.join_variants(left, right, "global_event_id",
                            {"source_file": "left_file", "line_no": "left_line"},
@@ -313,12 +329,14 @@ def event_position_join(spark: SparkSession, data_dir: str, file_a: str | None =
 
 
 def event_cross_first_ten(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """All ordered pairs of the first ``n`` events in (file, line) order."""
     events = load_events(spark, data_dir)
     return R.first_n_pairs(events, ["source_file", "line_no"], n, "global_event_id",
                            "left_event_id", "right_event_id")
 
 
 def actor_code_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bag union, intersection and duplicate-keeping subtraction of (actor1, event code) pairs between half-years."""
     first, second = _halves(load_events(spark, data_dir))
     return R.bag_set_operations(first, second, ["actor1_code", "event_code"])
 
@@ -327,6 +345,7 @@ def actor_code_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001,
                  seed: int = 0) -> DataFrame:
+    """Reproducible Bernoulli sample by a hash of seed and line id."""
     events = load_events(spark, data_dir)
     return _ids(R.hash_sample(events, fraction, seed, ["source_file", "line_no"]))
 
@@ -334,6 +353,7 @@ def event_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001,
 def event_stratified_sample(spark: SparkSession, data_dir: str,
                             fractions: dict[str, float] | None = None,
                             seed: int = 0) -> DataFrame:
+    """Reproducible sample with one rate per actor1 code (others 0)."""
     events = load_events(spark, data_dir)
     fractions = fractions or {"GOV": 0.1, "EDU": 0.9}
     return (R.hash_stratified_sample(events, "actor1_code", fractions, seed,
@@ -342,12 +362,14 @@ def event_stratified_sample(spark: SparkSession, data_dir: str,
 
 
 def event_random_split(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
+    """Reproducible disjoint 50/50 split by a hash of seed and line id."""
     events = load_events(spark, data_dir)
     return (R.hash_split(events, [0.5, 0.5], seed, ["source_file", "line_no"])
             .select("source_file", "line_no", "split"))
 
 
 def event_shard_aggregates(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Per id-mod-8 shard: size, year sum, its logarithm and the last event by (file, line)."""
     events = load_events(spark, data_dir)
     shard = F.pmod(F.col("global_event_id"), F.lit(shards)).cast("int").alias("shard")
     agg = events.groupBy(shard).agg(

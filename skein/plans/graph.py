@@ -52,15 +52,18 @@ def export_graph(triples: DataFrame, fmt: str, path: str) -> DataFrame:
 
 
 def export_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded graph written back as canonical N-Triples lines."""
     return export_graph(load_graph(spark, data_dir), "ntriples", work_path(spark, "graph_nt"))
 
 
 def export_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded graph written as Turtle, one block per subject."""
     return export_graph(load_graph(spark, data_dir), "turtle", work_path(spark, "graph_ttl"))
 
 
 def describe_graph_subject(spark: SparkSession, data_dir: str,
                            subject: str = "http://u0.example.org/dept0") -> DataFrame:
+    """Every stated (p, o) of one subject, without inference."""
     g = load_graph(spark, data_dir)
     return g.filter(F.col("s") == subject).select("p", "o", "o_kind", "datatype", "lang")
 
@@ -73,36 +76,43 @@ def _schema_and_graph(spark: SparkSession, data_dir: str):
 
 
 def infer_subclass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied types from the closed class hierarchy, plus the closed subclass pairs."""
     g, schema = _schema_and_graph(spark, data_dir)
     return G.minus(G.subclass_rule(g, schema), g)
 
 
 def infer_subproperty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements copied to every super-property, plus the closed sub-property pairs."""
     g, schema = _schema_and_graph(spark, data_dir)
     return G.minus(G.subproperty_rule(g, schema), g)
 
 
 def infer_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reverse statements for properties with a declared inverse (resource objects only)."""
     g, schema = _schema_and_graph(spark, data_dir)
     return G.minus(G.inverse_rule(g, schema), g)
 
 
 def infer_transitive(spark: SparkSession, data_dir: str, max_rounds: int = 100) -> DataFrame:
+    """Closure of every transitive property; fails at the round limit."""
     g, schema = _schema_and_graph(spark, data_dir)
     return G.minus(G.transitive_rule(g, schema, max_rounds), g)
 
 
 def infer_same_as(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alias pairs and statements copied across owl:sameAs components."""
     g = G.cut_lineage(load_graph(spark, data_dir))
     return G.minus(G.same_as_rule(g, G.alias_groups(g)), g)
 
 
 def infer_domain_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types of subjects and resource objects of properties with a domain or range."""
     g, schema = _schema_and_graph(spark, data_dir)
     return G.minus(G.domain_range_rule(g, schema), g)
 
 
 def infer_defined_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One step of the class definitions over stated types."""
     g, schema = _schema_and_graph(spark, data_dir)
     return G.minus(G.defined_class_rule(g, schema), g)
 
@@ -136,6 +146,7 @@ def entailed_graph(spark: SparkSession, data_dir: str, domain_range: bool = Fals
 
 
 def graph_entailment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stated and implied statements with the rules applied together, stored once."""
     return entailed_graph(spark, data_dir)
 
 
@@ -153,11 +164,13 @@ def _lubm(spark, data_dir, patterns, select):
 
 def lubm_q01(spark: SparkSession, data_dir: str,
              course: str = "http://u0.example.org/dept0/GraduateCourse0") -> DataFrame:
+    """Graduate students taking ``course``."""
     return _lubm(spark, data_dir, [_ub("?x", "takesCourse", course), _a("?x", "GraduateStudent")],
                  ["x"])
 
 
 def lubm_q02(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graduate students in a department of the university of their first degree."""
     return _lubm(spark, data_dir, [
         _ub("?x", "undergraduateDegreeFrom", "?y"), _ub("?x", "memberOf", "?z"),
         _ub("?z", "subOrganizationOf", "?y"), _a("?x", "GraduateStudent"),
@@ -166,12 +179,14 @@ def lubm_q02(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lubm_q03(spark: SparkSession, data_dir: str,
              author: str = "http://u0.example.org/dept0/AssistantProfessor0") -> DataFrame:
+    """Publications of ``author``."""
     return _lubm(spark, data_dir, [_ub("?x", "publicationAuthor", author),
                                    _a("?x", "Publication")], ["x"])
 
 
 def lubm_q04(spark: SparkSession, data_dir: str,
              dept: str = "http://u0.example.org/dept0") -> DataFrame:
+    """Professors working for ``dept`` with name, e-mail and telephone."""
     return _lubm(spark, data_dir, [
         _ub("?x", "worksFor", dept), _a("?x", "Professor"), _ub("?x", "name", "?y1"),
         _ub("?x", "emailAddress", "?y2"), _ub("?x", "telephone", "?y3")],
@@ -180,21 +195,25 @@ def lubm_q04(spark: SparkSession, data_dir: str,
 
 def lubm_q05(spark: SparkSession, data_dir: str,
              dept: str = "http://u0.example.org/dept0") -> DataFrame:
+    """Persons who are members of ``dept``."""
     return _lubm(spark, data_dir, [_ub("?x", "memberOf", dept), _a("?x", "Person")], ["x"])
 
 
 def lubm_q06(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All students, stated, by subclass or by taking a course."""
     return _lubm(spark, data_dir, [_a("?x", "Student")], ["x"])
 
 
 def lubm_q07(spark: SparkSession, data_dir: str,
              teacher: str = "http://u0.example.org/dept0/AssociateProfessor0") -> DataFrame:
+    """Students and the courses they take from ``teacher``."""
     return _lubm(spark, data_dir, [
         _ub(teacher, "teacherOf", "?y"), _ub("?x", "takesCourse", "?y"), _a("?y", "Course"),
         _a("?x", "Student")], ["x", "y"])
 
 
 def lubm_q08(spark: SparkSession, data_dir: str, univ: str = "http://u0.example.org") -> DataFrame:
+    """Students of the departments of ``univ`` with their e-mail addresses."""
     return _lubm(spark, data_dir, [
         _ub("?y", "subOrganizationOf", univ), _a("?y", "Department"),
         _ub("?x", "memberOf", "?y"), _a("?x", "Student"), _ub("?x", "emailAddress", "?z")],
@@ -202,6 +221,7 @@ def lubm_q08(spark: SparkSession, data_dir: str, univ: str = "http://u0.example.
 
 
 def lubm_q09(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students taking a course their advisor teaches."""
     return _lubm(spark, data_dir, [
         _ub("?x", "advisor", "?y"), _ub("?y", "teacherOf", "?z"), _ub("?x", "takesCourse", "?z"),
         _a("?x", "Student"), _a("?y", "Faculty"), _a("?z", "Course")], ["x", "y", "z"])
@@ -209,31 +229,37 @@ def lubm_q09(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lubm_q10(spark: SparkSession, data_dir: str,
              course: str = "http://u0.example.org/dept0/GraduateCourse0") -> DataFrame:
+    """Students of any kind taking ``course``."""
     return _lubm(spark, data_dir, [_ub("?x", "takesCourse", course), _a("?x", "Student")], ["x"])
 
 
 def lubm_q11(spark: SparkSession, data_dir: str, univ: str = "http://u0.example.org") -> DataFrame:
+    """Research groups anywhere under ``univ``."""
     return _lubm(spark, data_dir, [_ub("?x", "subOrganizationOf", univ),
                                    _a("?x", "ResearchGroup")], ["x"])
 
 
 def lubm_q12(spark: SparkSession, data_dir: str, univ: str = "http://u0.example.org") -> DataFrame:
+    """Department chairs and their departments within ``univ``."""
     return _lubm(spark, data_dir, [
         _ub("?y", "subOrganizationOf", univ), _a("?y", "Department"),
         _ub("?x", "worksFor", "?y"), _a("?x", "Chair")], ["x", "y"])
 
 
 def lubm_q13(spark: SparkSession, data_dir: str, univ: str = "http://u0.example.org") -> DataFrame:
+    """Persons holding any degree from ``univ``."""
     return _lubm(spark, data_dir, [_ub(univ, "hasAlumnus", "?x"), _a("?x", "Person")], ["x"])
 
 
 def lubm_q14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All undergraduate students."""
     return _lubm(spark, data_dir, [_a("?x", "UndergraduateStudent")], ["x"])
 
 
 # ------------------------------------------------------------------ tables as triples
 
 def orders_to_triples(spark: SparkSession, data_dir: str, base: str = ORDERS_BASE) -> DataFrame:
+    """Order rows as triples: a type triple and one typed literal per non-NULL cell."""
     orders = read_table(spark, data_dir, "orders")
     return G.table_to_triples(orders, "o_orderkey", base, "Order").select(
         "s", "p", "o", "o_kind", "datatype")

@@ -21,14 +21,17 @@ GRIDS = {
 
 
 def raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan export, every field as text."""
     return read_table(spark, data_dir, "loan_applications")
 
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans encoded into 27 numeric features and the good-loan label."""
     return L.clean_loans(raw_loans(spark, data_dir))
 
 
 def loan_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good loans, other loans and the total, repeats counted."""
     enc = clean_loans(spark, data_dir)
     return enc.agg(F.count_if(F.col("label") == 1.0).alias("good"),
                    F.count_if(F.col("label") != 1.0).alias("other"),
@@ -36,6 +39,7 @@ def loan_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson and Spearman matrices of the encoded columns over complete rows, NULL for constants."""
     rows = L.complete_rows(clean_loans(spark, data_dir)).persist()
     try:
         out = None
@@ -50,6 +54,7 @@ def loan_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features chosen greedily by rank correlation with the label, skipping near-duplicates."""
     rows = L.complete_rows(clean_loans(spark, data_dir))
     matrix = L.correlation_matrix(rows, L.ENCODED, "spearman")
     chosen = L.greedy_selection(matrix, L.ENCODED, "label")

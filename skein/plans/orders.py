@@ -11,12 +11,14 @@ from skein.sources.tables import read_table, write_table
 
 def user_order_listing(spark: SparkSession, data_dir: str, user: str = "guest", item: str = "",
                        min_quantity: int = 1) -> DataFrame:
+    """A user's listed lines (quantity above zero and at least the minimum), optionally one item."""
     lines = read_table(spark, data_dir, "food_orders")
     return O.filter_orders(lines, user, item, min_quantity).select(
         "id", "food_order_id", "food_item", "price", "quantity")
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: lines, lines with a quantity, and the sum of quantity times price."""
     return O.order_totals(read_table(spark, data_dir, "food_orders"))
 
 
@@ -30,6 +32,7 @@ def validate_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, how many lines share its user and item (0 when either is NULL)."""
     return O.match_counts(read_table(spark, data_dir, "food_orders"), ["user_id", "food_item"])
 
 
