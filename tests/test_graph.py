@@ -243,3 +243,48 @@ def test_turtle_export_keeps_every_triple(spark, sf001):
             lines.add(f"{subj} {po} .")
     want = {r.line for r in GP.export_ntriples(spark, sf001).collect()}
     assert lines == want
+
+
+def test_turtle_reader_round_trip(spark, sf001, tmp_path):
+    from skein.sources.ntriples import read_turtle_flat
+    g = GP.load_graph(spark, sf001)
+    out = str(tmp_path / "ttl")
+    GP.export_graph(g, "turtle", out)
+    back = read_turtle_flat(spark, out)
+    plain = {tuple(r) for r in g.filter(~F.col("s").startswith("_:") & (F.col("o_kind") != "bnode"))
+             .collect()}
+    got = {tuple(r) for r in back.filter(~F.col("s").startswith("_:") & (F.col("o_kind") != "bnode"))
+           .collect()}
+    assert got == plain
+    assert back.count() == g.count()
+
+
+def test_turtle_reader_prefixes_and_lists(spark, tmp_path):
+    path = tmp_path / "shop.ttl"
+    path.write_text('@prefix ex: <http://ex.org/> .\n'
+                    'ex:Henley a ex:Shirts ;\n'
+                    '    ex:size 42, "L"@en ;\n'
+                    '    ex:price "9.5"^^<http://www.w3.org/2001/XMLSchema#decimal> .\n'
+                    'ex:Shirts <http://www.w3.org/2000/01/rdf-schema#subClassOf> ex:Clothes .\n')
+    from skein.sources.ntriples import read_turtle_flat
+    got = {tuple(r) for r in read_turtle_flat(spark, str(path)).collect()}
+    xsd = "http://www.w3.org/2001/XMLSchema#"
+    assert got == {
+        ("http://ex.org/Henley", G.RDF_TYPE, "http://ex.org/Shirts", "iri", None, None),
+        ("http://ex.org/Henley", "http://ex.org/size", "42", "literal", xsd + "integer", None),
+        ("http://ex.org/Henley", "http://ex.org/size", "L", "literal", None, "en"),
+        ("http://ex.org/Henley", "http://ex.org/price", "9.5", "literal", xsd + "decimal", None),
+        ("http://ex.org/Shirts", G.SUBCLASS, "http://ex.org/Clothes", "iri", None, None),
+    }
+
+
+def test_convert_rdf_formats(spark, sf001, tmp_path):
+    from skein.sources.ntriples import convert_rdf
+    nt = str(tmp_path / "nt")
+    GP.export_graph(GP.load_graph(spark, sf001), "ntriples", nt)
+    ttl = str(tmp_path / "ttl")
+    convert_rdf(spark, nt, "ntriples", "turtle", ttl)
+    back = convert_rdf(spark, ttl, "turtle", "ntriples", str(tmp_path / "nt2"))
+    assert back.count() == GP.load_graph(spark, sf001).count()
+    with pytest.raises(ValueError):
+        convert_rdf(spark, nt, "rdfxml", "turtle", str(tmp_path / "x"))
