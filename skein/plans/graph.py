@@ -128,7 +128,8 @@ def entailed_graph(spark: SparkSession, data_dir: str, domain_range: bool = Fals
     stored table.
     """
     src = f"{data_dir.rstrip('/')}/rdf_lines.parquet"
-    tag = input_tag(spark, src) + ("-dr" if domain_range else "")
+    import skein.sources.ntriples as nt
+    tag = input_tag(spark, src, G, nt) + ("-dr" if domain_range else "")
     path = f"{shared_dir(spark)}/entailed/{tag}"
     try:
         return spark.read.parquet(path).select(*G.COLUMNS)

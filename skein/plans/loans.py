@@ -140,7 +140,9 @@ def tune(train: DataFrame, name: str, folds: int = 3, seed: int = 0):
 
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    tag = input_tag(spark, f"{data_dir.rstrip('/')}/loan_applications.parquet")
+    import sys
+    tag = input_tag(spark, f"{data_dir.rstrip('/')}/loan_applications.parquet", L,
+                    sys.modules[__name__])
     return f"{shared_dir(spark)}/loan_models/{tag}"
 
 

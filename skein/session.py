@@ -77,12 +77,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def input_tag(spark: SparkSession, path: str) -> str:
+def code_tag(*modules) -> str:
+    """A short hash of the source of the given modules, so stored results
+    are recomputed when the code that produced them changes."""
+    import inspect
+    h = hashlib.md5()
+    for m in modules:
+        h.update(inspect.getsource(m).encode())
+    return h.hexdigest()[:8]
+
+
+def input_tag(spark: SparkSession, path: str, *code_modules) -> str:
     """A short tag that changes when the file or folder at ``path`` changes
-    (qualified path, size and modification time)."""
+    (qualified path, size and modification time), or when the source of any
+    of ``code_modules`` changes."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     st = fs.getFileStatus(hpath)
     key = f"{fs.makeQualified(hpath).toString()}|{st.getLen()}|{st.getModificationTime()}"
+    if code_modules:
+        key += "|" + code_tag(*code_modules)
     return hashlib.md5(key.encode()).hexdigest()[:16]
