@@ -183,9 +183,13 @@ def read_schema(graph: DataFrame, max_rounds: int = 100) -> Schema:
     def fixed(df: DataFrame) -> DataFrame:
         return _small(cut_lineage(df))
 
+    # Both hierarchies are closed in one keyed fixpoint.
+    hierarchy = (graph.filter(F.col("p").isin(SUBCLASS, SUBPROPERTY) & (F.col("o_kind") != "literal"))
+                 .select("p", F.col("s").alias("a"), F.col("o").alias("b")))
+    closed = cut_lineage(transitive_closure(hierarchy, max_rounds, key=["p"]))
     return Schema(
-        subclass=_small(transitive_closure(_edges(graph, SUBCLASS), max_rounds)),
-        subproperty=_small(transitive_closure(_edges(graph, SUBPROPERTY), max_rounds)),
+        subclass=_small(closed.filter(F.col("p") == SUBCLASS).select("a", "b")),
+        subproperty=_small(closed.filter(F.col("p") == SUBPROPERTY).select("a", "b")),
         inverse=fixed(inv.unionByName(inv.select(F.col("b").alias("a"), F.col("a").alias("b")))
                       .distinct()),
         transitive=fixed(graph.filter((F.col("p") == RDF_TYPE) & (F.col("o") == TRANSITIVE))
