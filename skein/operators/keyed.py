@@ -369,3 +369,9 @@ def undifference(df: DataFrame, keys: Sequence[str], date: str, diff: str,
         .rowsBetween(Window.unboundedPreceding, 0)
     val = F.when(bad, F.lit(0.0)).otherwise(F.col(diff))
     return seg.withColumn("level", F.sum(val).over(ws)).drop("_pos", "_cls", "_seg")
+
+
+def unique_id(df: DataFrame, name: str = "uid") -> DataFrame:
+    """A unique, not consecutive, 64-bit row id (no shuffle); use
+    :func:`skein.operators.relational.dense_index` for consecutive ones."""
+    return df.withColumn(name, F.monotonically_increasing_id())

@@ -219,3 +219,15 @@ def append_features(raw: DataFrame, preset: str = "ten") -> DataFrame:
     """Keep the raw columns and add the encodings a preset needs."""
     wanted = set(PRESETS[preset])
     return raw.withColumns({dst: fn(F.col(src)) for src, dst, fn in CLEAN_SPEC if dst in wanted})
+
+
+def index_category(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Category to index, the most frequent first, ties in code-point order
+    (NULLs get no index).  Counting is one distributed aggregation; only the
+    table of distinct categories is ordered, then joined back."""
+    from pyspark.sql import Window
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(F.col("_n").desc(), F.col(col))
+    idx = counts.select(col, (F.row_number().over(w) - 1).cast("double")
+                        .alias(out or f"{col}_index"))
+    return df.join(idx, col, "left")
