@@ -130,9 +130,11 @@ def turtle_blocks(triples: DataFrame) -> DataFrame:
             .select(F.concat(F.col("subj"), F.lit(" "), F.col("_b"), F.lit(" .")).alias("block")))
 
 
-def convert_rdf(spark, src: str, in_format: str, out_format: str, dst: str) -> DataFrame:
-    """Convert a graph dump between N-Triples and flat Turtle; unknown format
-    names are rejected, never defaulted."""
+def convert_rdf(spark, src: str, in_format: str, out_format: str, dst: str,
+                prefixes: dict[str, str] | None = None) -> DataFrame:
+    """Convert a graph dump from N-Triples, flat Turtle or flat RDF/XML to
+    N-Triples or Turtle; unknown format names are rejected, never
+    defaulted."""
     if in_format == "ntriples":
         lines = spark.read.text(src).select(F.col("_metadata.file_path").alias("file_name"),
                                             F.monotonically_increasing_id().alias("line_no"),
@@ -140,6 +142,8 @@ def convert_rdf(spark, src: str, in_format: str, out_format: str, dst: str) -> D
         triples, _ = load_ntriples(lines)
     elif in_format == "turtle":
         triples = read_turtle_flat(spark, src)
+    elif in_format == "rdfxml":
+        triples = read_rdfxml_flat(spark, src, prefixes)
     else:
         raise ValueError(f"unknown input format {in_format!r}")
     if out_format == "ntriples":
@@ -257,3 +261,78 @@ def read_turtle_flat(spark, paths, block_lines: int = 1 << 16) -> DataFrame:
 
 
 RDF_TYPE_IRI = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+
+
+# ------------------------------------------------------------------ flat RDF/XML
+
+STANDARD_PREFIXES = {
+    "rdf": "http://www.w3.org/1999/02/22-rdf-syntax-ns#",
+    "rdfs": "http://www.w3.org/2000/01/rdf-schema#",
+    "owl": "http://www.w3.org/2002/07/owl#",
+    "xsd": "http://www.w3.org/2001/XMLSchema#",
+}
+
+
+def _one_arg(fn, pred, dtype):
+    return lambda x: fn(pred, x, dtype)
+
+
+def read_rdfxml_flat(spark, paths, prefixes: dict[str, str] | None = None) -> DataFrame:
+    """Load RDF/XML made of flat ``rdf:Description`` records.
+
+    The built-in XML source splits files into records; each property
+    element becomes one statement (``rdf:resource`` gives an IRI object,
+    ``rdf:datatype`` and ``xml:lang`` type a literal; repeated elements give
+    several statements).  Element prefixes resolve through ``prefixes`` (the
+    standard four are known).  Only the inferred schema is read on the
+    driver; the unpivot is one ``inline`` per record.
+    """
+    from pyspark.sql.types import ArrayType, StructType
+    ns = {**STANDARD_PREFIXES, **(prefixes or {})}
+    df = (spark.read.format("xml").option("rowTag", "rdf:Description")
+          .option("inferSchema", "false").load(paths))
+    subject = (F.when(F.col("`_rdf:about`").isNotNull(), F.col("`_rdf:about`"))
+               if "_rdf:about" in df.columns else F.lit(None).cast("string"))
+    if "_rdf:nodeID" in df.columns:
+        subject = F.coalesce(subject, F.concat(F.lit("_:"), F.col("_metadata.file_path"),
+                                               F.lit("/"), F.col("`_rdf:nodeID`")))
+    stmt_type = "struct<p:string,v:string,r:string,dt:string,lang:string>"
+
+    def entry(pred: str, v, dtype) -> Column:
+        if isinstance(dtype, StructType):
+            names = dtype.fieldNames()
+
+            def fld(n: str) -> Column:
+                return v[n] if n in names else F.lit(None).cast("string")
+            return F.struct(F.lit(pred).alias("p"), fld("_VALUE").alias("v"),
+                            fld("_rdf:resource").alias("r"), fld("_rdf:datatype").alias("dt"),
+                            fld("_xml:lang").alias("lang"))
+        return F.struct(F.lit(pred).alias("p"), v.cast("string").alias("v"),
+                        F.lit(None).cast("string").alias("r"),
+                        F.lit(None).cast("string").alias("dt"),
+                        F.lit(None).cast("string").alias("lang"))
+
+    parts = []
+    for field in df.schema.fields:
+        name = field.name
+        if name.startswith("_") or ":" not in name:
+            continue
+        prefix, local = name.split(":", 1)
+        if prefix not in ns:
+            raise ValueError(f"unknown prefix {prefix!r} in element {name!r}")
+        pred = ns[prefix] + local
+        c = F.col(f"`{name}`")
+        if isinstance(field.dataType, ArrayType):
+            et = field.dataType.elementType
+            parts.append(F.transform(c, _one_arg(entry, pred, et)))
+        else:
+            parts.append(F.when(c.isNotNull(), F.array(entry(pred, c, field.dataType))))
+    empty = F.array().cast(f"array<{stmt_type}>")
+    stmts = F.flatten(F.array(*[F.coalesce(p, empty) for p in parts])) if parts else empty
+    rows = df.select(subject.alias("s"), F.inline(stmts))
+    is_iri = F.col("r").isNotNull()
+    return rows.select(
+        "s", "p", F.when(is_iri, F.col("r")).otherwise(F.coalesce("v", F.lit(""))).alias("o"),
+        F.when(is_iri, F.lit("iri")).otherwise(F.lit("literal")).alias("o_kind"),
+        F.when(~is_iri, F.col("dt")).alias("datatype"),
+        F.when(~is_iri, F.col("lang")).alias("lang")).distinct()

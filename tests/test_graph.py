@@ -288,3 +288,32 @@ def test_convert_rdf_formats(spark, sf001, tmp_path):
     assert back.count() == GP.load_graph(spark, sf001).count()
     with pytest.raises(ValueError):
         convert_rdf(spark, nt, "rdfxml", "turtle", str(tmp_path / "x"))
+
+
+def test_rdfxml_reader(spark, tmp_path):
+    from skein.sources.ntriples import read_rdfxml_flat
+    # A made-up flat RDF/XML file.
+    (tmp_path / "a.rdf").write_text(
+        '<?xml version="1.0"?>\n'
+        '<rdf:RDF xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" '
+        'xmlns:ub="http://onto.example.org/univ-bench#">\n'
+        '  <rdf:Description rdf:about="http://u0.example.org/dept0">\n'
+        '    <rdf:type rdf:resource="http://onto.example.org/univ-bench#Department"/>\n'
+        '    <ub:name>Department0</ub:name>\n'
+        '    <ub:budget rdf:datatype="http://www.w3.org/2001/XMLSchema#integer">125</ub:budget>\n'
+        '    <ub:comment xml:lang="fr">Dept 0</ub:comment>\n'
+        '  </rdf:Description>\n'
+        '  <rdf:Description rdf:about="http://u0.example.org/dept1">\n'
+        '    <ub:name>Department1</ub:name>\n    <ub:name>Dept One</ub:name>\n'
+        '  </rdf:Description>\n</rdf:RDF>\n', encoding="utf-8")
+    got = {tuple(r) for r in read_rdfxml_flat(spark, str(tmp_path / "a.rdf"),
+                                              {"ub": UB}).collect()}
+    d0, d1 = "http://u0.example.org/dept0", "http://u0.example.org/dept1"
+    assert got == {
+        (d0, G.RDF_TYPE, UB + "Department", "iri", None, None),
+        (d0, UB + "name", "Department0", "literal", None, None),
+        (d0, UB + "budget", "125", "literal", "http://www.w3.org/2001/XMLSchema#integer", None),
+        (d0, UB + "comment", "Dept 0", "literal", None, "fr"),
+        (d1, UB + "name", "Department1", "literal", None, None),
+        (d1, UB + "name", "Dept One", "literal", None, None),
+    }
