@@ -383,7 +383,7 @@ def event_shard_aggregates(spark: SparkSession, data_dir: str, shards: int = 8)
                       F.col("_last.line_no").alias("last_line_no"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 
 def _news_events_sql() -> str:
     def fld(i: int) -> str:

@@ -288,7 +288,7 @@ def purchase_order_lookup(spark: SparkSession, data_dir: str,
                         F.col("t").cast("double").alias("o_totalprice"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ checking SQL
 
 PURCHASE_ORDER_LOOKUP_SQL = (
     "SELECT o_orderkey, o_totalprice FROM orders JOIN customer ON o_custkey = c_custkey "

@@ -254,7 +254,7 @@ def loan_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
                             spark.read.parquet(f"{out}/model"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ checking SQL
 
 _INT = "'[+-]?[0-9]+'"
 _DEC = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"

@@ -1,5 +1,5 @@
 """Shared fixtures: one local session with a scratch checkpoint folder, and
-DuckDB views over the same Parquet tables for reference SQL."""
+DuckDB views over the same Parquet tables for checking SQL."""
 
 from __future__ import annotations
 

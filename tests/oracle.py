@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with rows from reference SQL run in DuckDB."""
+"""Comparison of a Spark result with rows from checking SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""News-event jobs against their reference SQL, on the small tables and on
+"""News-event jobs against their checking SQL, on the small tables and on
 the table copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_checking_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), sql, data_dir)
 

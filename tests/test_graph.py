@@ -109,7 +109,7 @@ def small_graph(spark, sf001):
     return GP.load_graph(spark, sf001)
 
 
-def test_load_matches_reference_sql(spark, sf001, odd):
+def test_load_matches_checking_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_same(GP.load_ntriples(spark, d), GP.LOAD_NTRIPLES_SQL, d)
         assert_same(GP.describe_graph_subject(spark, d), GP.DESCRIBE_GRAPH_SUBJECT_SQL, d)

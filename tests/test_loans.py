@@ -1,4 +1,4 @@
-"""Loan jobs: encoder, counts and correlations against reference SQL;
+"""Loan jobs: encoder, counts and correlations against checking SQL;
 classifiers against the majority class; a reloaded model and a model table
 score the same as the fitted model."""
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_checking_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), sql, data_dir)
 

@@ -1,4 +1,4 @@
-"""Order analytics and detector scoring against reference SQL, plus the
+"""Order analytics and detector scoring against checking SQL, plus the
 batch detector and JSON price lookup on rows built here."""
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_checking_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), sql, data_dir)
 
