@@ -61,6 +61,7 @@ def _line(**over):
 
 
 def test_parse_rules(spark):
+    # Made-up export lines for the test, some deliberately malformed.
     rows = [
         ("f", 1, _line()),                                  # valid, blanks everywhere
         ("f", 2, _line(f31="1.5")),                         # non-integer mentions

@@ -116,6 +116,7 @@ def test_load_matches_checking_sql(spark, sf001, odd):
 
 
 def test_ntriples_parse_cases(spark):
+    # Made-up N-Triples lines for the test, one deliberately malformed.
     rows = [
         ("f.nt", 1, '<http://a> <http://p> "x \\"q\\" \\\\ \\u00e9\\U0001F600"@fr .'),
         ("f.nt", 2, "_:b1 <http://p> _:b2 ."),

@@ -42,6 +42,7 @@ def test_basket_total(spark):
 def test_price_lookup(spark):
     menu = spark.createDataFrame([(1, "Fries", 2), (2, "Cola", 1)],
                                  "id long, food_item string, price long")
+    # Made-up request bodies for the test, some deliberately broken.
     reqs = spark.createDataFrame(
         [(1, '{"foodItem": "Fries"}'), (2, '{"foodItem": "Pizza"}'), (3, "not json"),
          (4, '{"other": 1}'), (5, None)], "rid int, body string")

@@ -32,6 +32,7 @@ def _expected_latest(events):
 
 
 def test_stream_matches_batch_and_restarts(spark, odd, tmp_path):
+    # The odd tables hold deliberately malformed lines; they must land in the quarantine.
     lines = E.load_lines(spark, odd)
     files = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").collect()]
     first, rest = files[: len(files) // 2], files[len(files) // 2:]
