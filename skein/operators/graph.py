@@ -277,8 +277,10 @@ def transitive_step(delta: DataFrame, graph: DataFrame, schema: Schema) -> DataF
 def alias_groups(graph: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(member, group) for every IRI in an ``owl:sameAs`` component.
 
-    Components come from minimum-label propagation over the undirected
-    sameAs edges, one join and aggregation per round, checkpointed.
+    Each round takes the smallest label among a node's neighbours, then
+    jumps to the label of that label (pointer jumping), so the number of
+    rounds grows with the logarithm of a component's diameter rather than
+    the diameter itself.  Each round's labels are checkpointed.
     """
     e = graph.filter((F.col("p") == SAME_AS) & (F.col("o_kind") == "iri")
                      & ~F.col("s").startswith("_:")).select(F.col("s").alias("a"),
@@ -287,10 +289,12 @@ def alias_groups(graph: DataFrame, max_rounds: int = 100) -> DataFrame:
     und = cut_lineage(und)
     labels = cut_lineage(und.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("g")))
     for _ in range(max_rounds):
-        nxt = (und.join(labels.withColumnRenamed("a", "b").withColumnRenamed("g", "gb"), "b")
-               .groupBy("a").agg(F.min("gb").alias("gn"))
-               .join(labels, "a").select("a", F.least("g", "gn").alias("g")))
-        nxt = cut_lineage(nxt)
+        via_edge = (und.join(labels.select(F.col("a").alias("b"), F.col("g").alias("gb")), "b")
+                    .groupBy("a").agg(F.min("gb").alias("gn")))
+        step = labels.join(via_edge, "a", "left").select(
+            "a", F.least("g", F.coalesce("gn", "g")).alias("g"))
+        jump = step.join(step.select(F.col("a").alias("g"), F.col("g").alias("gg")), "g", "left")
+        nxt = cut_lineage(jump.select("a", F.least("g", F.coalesce("gg", "g")).alias("g")))
         changed = nxt.join(labels.withColumnRenamed("g", "old"), "a") \
             .filter(F.col("g") != F.col("old"))
         if changed.isEmpty():
@@ -337,6 +341,12 @@ def entail(graph: DataFrame, rules: Sequence[str] = RULES, domain_range: bool =
     g = cut_lineage(graph.select(*COLUMNS).distinct())
     schema = read_schema(g, max_rounds)
     groups = alias_groups(g, max_rounds) if "same_as" in rules else None
+    # Only the sub-property or inverse rules could add sameAs statements that
+    # link different alias groups; without such schema entries the groups
+    # never change.
+    regroup = groups is not None and (
+        not schema.subproperty.filter(F.col("b") == SAME_AS).isEmpty()
+        or not schema.inverse.filter(F.col("b") == SAME_AS).isEmpty())
     delta = g
     for round_no in range(max_rounds):
         parts = []
@@ -362,7 +372,7 @@ def entail(graph: DataFrame, rules: Sequence[str] = RULES, domain_range: bool =
             return g
         g = g.unionByName(fresh)
         delta = fresh
-        if groups is not None and _joins_groups(fresh, groups):
+        if regroup and _joins_groups(fresh, groups):
             groups = alias_groups(g, max_rounds)
     raise RoundLimitError(f"entailment did not converge in {max_rounds} rounds")
 

@@ -318,3 +318,12 @@ def test_rdfxml_reader(spark, tmp_path):
         (d1, UB + "name", "Department1", "literal", None, None),
         (d1, UB + "name", "Dept One", "literal", None, None),
     }
+
+
+def test_same_as_long_chain(spark):
+    # A made-up chain of aliases, longer than a few rounds of neighbour steps.
+    n = 40
+    rows = [(f"http://x/{i}", G.SAME_AS, f"http://x/{i + 1}", "iri", None, None) for i in range(n)]
+    g = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in G.COLUMNS))
+    groups = {r.member: r.group for r in G.alias_groups(g, max_rounds=12).collect()}
+    assert len(groups) == n + 1 and set(groups.values()) == {"http://x/0"}
