@@ -89,26 +89,31 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 100,
     """All pairs (a, b) connected by a path of one or more edges.
 
     ``edges`` has columns ``a``, ``b`` and optional ``key`` columns; paths
-    only follow edges with equal keys.  Semi-naive: each round extends only
-    the pairs found in the previous round by one edge and keeps those not yet
-    known.  A cycle gives every node on it a pair with itself.  Each round is
-    checkpointed so the plan does not grow with the number of rounds.
+    only follow edges with equal keys.  Semi-naive path doubling: the pairs
+    found in the last round are joined with the closure so far on both sides,
+    so a chain of length d closes in about log2(d) rounds, and only pairs not
+    yet known go on.  A cycle gives every node on it a pair with itself.
+    Each round's new pairs are checkpointed; the closure is their union.
     """
     key = list(key)
     cols = [*key, "a", "b"]
-    edges = edges.select(*cols)
-    closure = cut_lineage(edges.distinct())
+    closure = cut_lineage(edges.select(*cols).distinct())
     delta = closure
-    e = edges.select(*[F.col(k).alias(f"_e_{k}") for k in key],
-                     F.col("a").alias("_ea"), F.col("b").alias("_eb"))
+
+    def renamed(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"_{tag}_{k}") for k in key],
+                         F.col("a").alias(f"_{tag}a"), F.col("b").alias(f"_{tag}b"))
+
     for _ in range(max_rounds):
-        d = delta.select(*[F.col(k).alias(f"_d_{k}") for k in key],
-                         F.col("a").alias("_da"), F.col("b").alias("_db"))
-        cond = [F.col("_db") == F.col("_ea")] + [F.col(f"_d_{k}") == F.col(f"_e_{k}")
-                                                for k in key]
-        step = (d.join(e, cond)
-                .select(*[F.col(f"_d_{k}").alias(k) for k in key],
-                        F.col("_da").alias("a"), F.col("_eb").alias("b")).distinct())
+        d, c = renamed(delta, "d"), renamed(closure, "c")
+        same = [F.col(f"_d_{k}") == F.col(f"_c_{k}") for k in key]
+        right = d.join(c, [F.col("_db") == F.col("_ca"), *same]).select(
+            *[F.col(f"_d_{k}").alias(k) for k in key], F.col("_da").alias("a"),
+            F.col("_cb").alias("b"))
+        left = c.join(d, [F.col("_cb") == F.col("_da"), *same]).select(
+            *[F.col(f"_d_{k}").alias(k) for k in key], F.col("_ca").alias("a"),
+            F.col("_db").alias("b"))
+        step = right.unionByName(left).distinct()
         fresh = cut_lineage(step.join(closure, cols, "left_anti"))
         if fresh.isEmpty():
             return closure

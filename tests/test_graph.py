@@ -327,3 +327,12 @@ def test_same_as_long_chain(spark):
     g = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in G.COLUMNS))
     groups = {r.member: r.group for r in G.alias_groups(g, max_rounds=12).collect()}
     assert len(groups) == n + 1 and set(groups.values()) == {"http://x/0"}
+
+
+def test_transitive_closure_long_chain(spark):
+    n = 64
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n)], "a int, b int")
+    pairs = G.transitive_closure(edges, max_rounds=10)
+    assert pairs.count() == n * (n + 1) // 2
+    with pytest.raises(G.RoundLimitError):
+        G.transitive_closure(edges, max_rounds=3)
