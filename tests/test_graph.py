@@ -288,7 +288,9 @@ def test_convert_rdf_formats(spark, sf001, tmp_path):
     back = convert_rdf(spark, ttl, "turtle", "ntriples", str(tmp_path / "nt2"))
     assert back.count() == GP.load_graph(spark, sf001).count()
     with pytest.raises(ValueError):
-        convert_rdf(spark, nt, "rdfxml", "turtle", str(tmp_path / "x"))
+        convert_rdf(spark, nt, "n3", "turtle", str(tmp_path / "x"))
+    with pytest.raises(ValueError):
+        convert_rdf(spark, nt, "ntriples", "jsonld", str(tmp_path / "y"))
 
 
 def test_rdfxml_reader(spark, tmp_path):
