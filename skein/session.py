@@ -69,12 +69,17 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+    """Materialise ``df`` as a Parquet table in the shared folder and return
+    a DataFrame reading it.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The plan is computed once (an RDD checkpoint would compute it twice:
+    once for the action and again to write the checkpoint), the copy
+    survives the loss of executors, and later plans start from a plain scan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def code_tag(*modules) -> str:
