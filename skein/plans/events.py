@@ -278,6 +278,16 @@ def six_char_actor_events(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("source_file", "line_no", "actor1_code"))
 
 
+def events_per_day_quad_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rollup: events, distinct event ids and summed mentions per event
+    day and quad class, with map-side partial aggregation."""
+    events = load_events(spark, data_dir)
+    return events.groupBy("day", "quad_class").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("global_event_id").alias("distinct_events"),
+        F.sum(F.col("num_mentions").cast("bigint")).alias("mentions"))
+
+
 # ---------------------------------------------------------------- joins and order
 
 def _halves(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -581,3 +591,7 @@ UPSERT_NEWS_EVENTS_SQL = _with_events(
     "versions FROM (SELECT *, count(*) OVER (PARTITION BY global_event_id) AS versions, "
     "row_number() OVER (PARTITION BY global_event_id ORDER BY date_added DESC, "
     "source_file DESC, line_no DESC) AS rn FROM news_events) WHERE rn = 1")
+
+EVENTS_PER_DAY_QUAD_CLASS_SQL = _with_events(
+    "SELECT day, quad_class, count(*) AS events, count(DISTINCT global_event_id) AS "
+    "distinct_events, sum(num_mentions)::BIGINT AS mentions FROM news_events GROUP BY 1, 2")

@@ -257,6 +257,19 @@ def lubm_q14(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lubm(spark, data_dir, [_a("?x", "UndergraduateStudent")], ["x"])
 
 
+def entailed_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instances per class in the entailed graph: distinct subjects typed
+    with each class, stated or implied, and how many of them are stated."""
+    full = entailed_graph(spark, data_dir)
+    stated = load_graph(spark, data_dir).filter(F.col("p") == G.RDF_TYPE) \
+        .select("s", F.col("o").alias("cls"), F.lit(True).alias("_stated")).distinct()
+    types = full.filter((F.col("p") == G.RDF_TYPE) & (F.col("o_kind") == "iri")) \
+        .select("s", F.col("o").alias("cls")).distinct()
+    return (types.join(stated, ["s", "cls"], "left").groupBy("cls")
+            .agg(F.count(F.lit(1)).alias("instances"),
+                 F.count_if(F.col("_stated").isNotNull()).alias("stated")))
+
+
 # ------------------------------------------------------------------ tables as triples
 
 def orders_to_triples(spark: SparkSession, data_dir: str, base: str = ORDERS_BASE) -> DataFrame:

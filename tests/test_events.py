@@ -110,3 +110,9 @@ def test_random_split_is_exhaustive_and_disjoint(spark, sf001):
     split = E.event_random_split(spark, sf001)
     assert split.count() == E.load_events(spark, sf001).count()
     assert {r[0] for r in split.select("split").distinct().collect()} <= {0, 1}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_rollup(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(E.events_per_day_quad_class(spark, d), E.EVENTS_PER_DAY_QUAD_CLASS_SQL, d)

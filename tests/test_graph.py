@@ -338,3 +338,16 @@ def test_transitive_closure_long_chain(spark):
     assert pairs.count() == n * (n + 1) // 2
     with pytest.raises(G.RoundLimitError):
         G.transitive_closure(edges, max_rounds=3)
+
+
+def test_entailed_class_counts(spark, sf001, small_graph):
+    stated = {tuple(r) for r in small_graph.collect()}
+    full = brute_entail(stated)
+    want = {}
+    for s, p, o, k, *_ in full:
+        if p == G.RDF_TYPE and k == "iri":
+            want.setdefault(o, [0, 0])
+            want[o][0] += 1
+            want[o][1] += int((s, p, o, k, None, None) in stated)
+    got = {r.cls: [r.instances, r.stated] for r in GP.entailed_class_counts(spark, sf001).collect()}
+    assert got == want
