@@ -7,6 +7,8 @@ shared folder; the fourteen university queries read that stored table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -141,9 +143,17 @@ def entailed_graph(spark: SparkSession, data_dir: str, domain_range: bool = Fals
     # range layout on (p, o, s) spreads the largest predicate (rdf:type) over
     # many writing tasks and sorts files so constant objects prune row groups.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (full.repartitionByRange(parts, "p", "o", "s").write.mode("overwrite")
-     .partitionBy("p").parquet(path))
-    return spark.read.parquet(path).select(*G.COLUMNS)
+    staged = f"{path}.staged-{uuid.uuid4().hex[:12]}"
+    (full.repartitionByRange(parts, "p", "o", "s").write
+     .partitionBy("p").parquet(staged))
+    # Publish with one atomic rename; if another job published first, its
+    # copy is kept and read.
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(path)
+    fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    published = not fs.exists(dst) and fs.rename(src, dst)
+    return spark.read.parquet(path if published or fs.exists(dst) else staged) \
+        .select(*G.COLUMNS)
 
 
 def graph_entailment(spark: SparkSession, data_dir: str) -> DataFrame:
