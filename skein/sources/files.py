@@ -56,9 +56,22 @@ def read_covariates(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, dirs: Sequence[str]) -> DataFrame:
-    """One row per file, over one or many folders: (path, text)."""
-    return spark.read.text(list(dirs), wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    """One row per file, over one or many folders: (path, text).
+
+    File sources skip zero-length files (they have no splits), so the file
+    index's listing, which Spark already keeps on the driver, is left-joined
+    to the decoded contents: an empty file gives an empty text."""
+    raw = spark.read.format("binaryFile").load(list(dirs))
+
+    def norm(c):
+        return F.regexp_replace(c, "^file:/+", "file:/")
+
+    listing = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path string") \
+        .select(norm(F.col("path")).alias("path"))
+    content = raw.select(norm(F.col("path")).alias("path"),
+                         F.decode(F.col("content"), "UTF-8").alias("text"))
+    return listing.join(content, "path", "left").select(
+        "path", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
 def read_images(spark: SparkSession, manifest: DataFrame, image_root: str) -> DataFrame:
