@@ -189,3 +189,61 @@ def test_dense_index_with_prefix(spark):
     got = sorted((r.i, r.f, r.n) for r in R.dense_index(df, "n", prefix=["f"], index_col="i",
                                                          block_size=2).collect())
     assert got == [(i, f, n) for i, (f, n) in enumerate(sorted(rows))]
+
+
+def test_projection_and_layout_helpers(spark, tmp_path):
+    df = spark.createDataFrame([(["1", "2025", "x", "USA"],)], "f array<string>")
+    picked = K.project_fields(df, "f", {"id": (0, "bigint"), "year": (1, "int"), "actor": (3, "string")})
+    assert tuple(picked.first()) == (1, 2025, "USA")
+    kv = spark.createDataFrame([(1, "a"), (1, "a")], "k int, v string")
+    assert K.keys_values(kv, "k", "v", "keys").count() == 2
+    assert [tuple(r) for r in K.keys_values(kv, "k", "v", "swap").limit(1).collect()] == [("a", 1)]
+    waves = spark.createDataFrame([(7.0,), (6.0,), (None,)], "h double")
+    labels = [r[0] for r in waves.select(K.threshold_label(F.col("h"), 6, "radical", "bummer"))
+              .collect()]
+    assert labels == ["radical", "bummer", "bummer"]
+    spaced = spark.createDataFrame([(1,)], "`total price` int")
+    assert K.normalize_columns(spaced).columns == ["total_price"]
+    ranged = K.cluster_by_range(spark.range(100).withColumnRenamed("id", "k"), ["k"], 4)
+    bounds = ranged.groupBy(F.spark_partition_id().alias("p")).agg(F.min("k"), F.max("k")).collect()
+    assert len(bounds) == 4
+    seen = []
+
+    class Writer:
+        def __call__(self, row):
+            seen.append(row)
+
+        def close(self):
+            (tmp_path / f"closed-{id(self)}").write_text("1")
+
+    K.foreach_sink(spark.range(5).coalesce(1), Writer)
+    assert len(list(tmp_path.glob("closed-*"))) == 1
+    kept = K.materialize(spark.range(3), "checkpoint")
+    assert kept.count() == 3
+
+
+def test_copartitioned_join_needs_no_extra_exchange(spark):
+    left = spark.range(100).withColumnRenamed("id", "k")
+    right = spark.range(50).withColumnRenamed("id", "k")
+    plan = K.join_copartitioned(left, right, ["k"], 8)._jdf.queryExecution().executedPlan() \
+        .toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_annotate_corpus_with_inline_model(spark):
+    from skein.operators import text as X
+    docs = spark.createDataFrame([(1, "Ann met Bob."), (2, "")], "doc_id long, text string")
+
+    def factory():
+        def model(text):
+            out = [{"sent_id": 0, "pos": i, "token": t, "lemma": t.lower(),
+                    "tag": "P" if t[0].isupper() else None}
+                   for i, t in enumerate(text.rstrip(".").split())]
+            if len(out) >= 3:
+                out.append({"sent_id": 0, "subject": "Ann", "relation": "meet", "object": "Bob"})
+            return out
+        return model
+
+    tokens, tags, rels = X.annotation_tables(X.annotate_corpus(docs, factory))
+    assert tokens.count() == 3 and tags.count() == 2
+    assert [tuple(r) for r in rels.collect()] == [(1, 0, "Ann", "meet", "Bob")]
