@@ -68,7 +68,7 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and return
     a DataFrame reading it.
 
@@ -78,8 +78,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/lineage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path, compression=compression)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def code_tag(*modules) -> str:
