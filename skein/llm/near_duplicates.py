@@ -121,43 +121,57 @@ def _paths(trees: int, levels: int, similarity: float):
     return run
 
 
-def _likely_pairs(similarity: float):
-    """Pairs of one node's members that lie in different components and whose
-    min-hashes agree about often enough."""
-    least = HASHES * (similarity - MARGIN * (similarity * (1 - similarity) / HASHES) ** 0.5)
+def _sets(column: pa.Array) -> list[np.ndarray]:
+    """The shingle set of each text, a slice of them at a time."""
+    found = []
+    for part in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text"):
+        values, at = shingle_sets(part.column("text"))
+        found += [values[a:b] for a, b in zip(at[:-1], at[1:])]
+    return found
+
+
+def _linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether ``100 * |A & B| >= percent * |A | B|``."""
+    if 100 * min(len(one), len(two)) < percent * max(len(one), len(two), 1):
+        return False
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(two) - both)
+
+
+def _compare_all(percent: int):
+    """Links between members of one cell that lie in different components.  Only pairs
+    whose min-hashes agree often enough are compared in full; a link joins two
+    components, so no second one between them is looked for."""
+    share = percent / 100
+    least = HASHES * (share - MARGIN * (share * (1 - share) / HASHES) ** 0.5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            cell, rep, component = (batch.column(x).to_numpy() for x in ("cell", "rep", "component"))
+            cell, rep = (batch.column(x).to_numpy() for x in ("cell", "rep"))
+            component = batch.column("component").to_numpy().copy()
             signature = flat(batch.column("signature"))[0].view(np.uint16).reshape(-1, HASHES)
+            sets, links = _sets(batch.column("text")), []
             edges = np.flatnonzero(np.diff(cell)) + 1
-            found = []
             for a, b in zip([0, *edges], [*edges, len(cell)]):
                 for i in range(a, b - 1):
                     others = np.arange(i + 1, b)[component[i + 1 : b] != component[i]]
                     same = np.count_nonzero(signature[others] == signature[i], axis=1)
-                    others = others[same >= least]
-                    found.append(np.stack([np.minimum(rep[i], rep[others]),
-                                           np.maximum(rep[i], rep[others])]))
-            pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else \
-                np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
+                    for j in others[same >= least]:
+                        if component[j] != component[i] and _linked(sets[i], sets[j], percent):
+                            links.append((rep[i], rep[j]))
+                            component[a:b][component[a:b] == component[j]] = component[i]
+            ends = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in ends], ["a", "b"])
     return run
 
 
 def _confirm(percent: int):
-    """Keep pairs with ``100 * |A & B| >= percent * |A | B|`` on their full sets."""
+    """Keep the pairs that are linked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in slices(batches, "text_a"):
-            for part in slices(iter([some]), "text_b"):
-                (x, at), (y, to) = (shingle_sets(part.column(c)) for c in ("text_a", "text_b"))
-                keep = np.zeros(part.num_rows, bool)
-                for i in range(part.num_rows):
-                    one, two = x[at[i] : at[i + 1]], y[to[i] : to[i + 1]]
-                    if 100 * min(len(one), len(two)) >= percent * max(len(one), len(two), 1):
-                        both = len(np.intersect1d(one, two, assume_unique=True))
-                        keep[i] = 100 * both >= percent * (len(one) + len(two) - both)
-                yield part.select(["a", "b"]).filter(pa.array(keep))
+        for part in slices(batches, "text_a"):
+            one, two = _sets(part.column("text_a")), _sets(part.column("text_b"))
+            keep = [_linked(x, y, percent) for x, y in zip(one, two)]
+            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -189,18 +203,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, trees: int = 10, levels:
     meeting = (paths.groupBy("node").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n"))
                .filter("n > 1"))
     members = cut_lineage(paths.join(meeting, "node"))
-    texts = cut_lineage(docs.join(members.select(F.col("rep").alias("doc_id")).distinct(),
-                                  "doc_id", "left_semi"))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return cut_lineage(pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
-                           .mapInArrow(_confirm(percent), "a bigint, b bigint"))
-
-    stars = cut_lineage(members.filter("rep <> first")
-                        .select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct())
-    links = linked(stars)
+    # Their number grows with the corpus, so they are merged with the texts, never broadcast.
+    wanted = members.select(F.col("rep").alias("doc_id")).distinct().hint("merge")
+    texts = cut_lineage(docs.join(wanted, "doc_id", "left_semi"))
+
+    stars = (members.filter("rep <> first")
+             .select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct())
+    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    links = cut_lineage(stars.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
+                        .mapInArrow(_confirm(percent), "a bigint, b bigint"))
     groups = components(links).withColumnRenamed("node", "rep")
 
     def open_nodes(paths: DataFrame) -> DataFrame:
@@ -211,7 +223,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, trees: int = 10, levels:
                                            F.max("component").alias("hi")).filter("lo < hi"))
         return cut_lineage(known.join(mixed.select("node", "n"), "node").join(reps, "rep"))
 
-    level, pairs = open_nodes(members), []
+    level = open_nodes(members)
     for depth in range(deeper + 1):
         # A node of n members is compared as blocks i and j of about half the limit.
         blocks = F.ceil(F.col("n") / (node_limit // 2)).cast("int")
@@ -221,18 +233,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, trees: int = 10, levels:
             .otherwise(F.array(F.lit(0)))
         cells = (ready.withColumn("i", block.cast("int")).withColumn("j", F.explode(other))
                  .withColumn("cell", F.xxhash64("node", F.least("i", "j"), F.greatest("i", "j")))
-                 .select("cell", "rep", "component", "signature"))
-        pairs.append(cut_lineage(cells.repartition("cell").sortWithinPartitions("cell")
-                                 .mapInArrow(_likely_pairs(similarity), "a bigint, b bigint")))
+                 .join(texts.withColumnRenamed("doc_id", "rep"), "rep")
+                 .select("cell", "rep", "component", "signature", "text"))
+        links = links.unionByName(cut_lineage(
+            cells.repartition("cell").sortWithinPartitions("cell", "rep")
+            .mapInArrow(_compare_all(percent), "a bigint, b bigint")))
         large = level.filter(F.col("n") > node_limit)
         if depth == deeper or large.isEmpty():
             break
         level = open_nodes(large.select("node", "rep", "signature").mapInArrow(
             _paths(trees, levels, similarity), "node bigint, rep bigint"))
-    rest = pairs[0]
-    for more in pairs[1:]:
-        rest = rest.unionByName(more)
-    links = links.unionByName(linked(rest.distinct().join(stars, ["a", "b"], "left_anti")))
     groups = components(links).withColumnRenamed("node", "rep")
 
     grouped = classes.select(*same, "rep").join(groups, "rep", "left").select(

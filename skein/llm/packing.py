@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.llm.textbytes import slices
-from skein.llm.tokens import chunk_tokenizer, encode_with_end, tokenizer_path
+from skein.llm.tokens import TEXT_BYTES, chunk_tokenizer, encode_with_end, tokenizer_path
 from skein.session import cut_lineage
 
 
@@ -64,7 +64,7 @@ def _cut(path: str, end_id: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task = chunk_tokenizer(path, True), TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_BYTES):
             ids, at = encode_with_end(tokenizer, part.column("text"), end_id)
             total = np.diff(at)
             pieces = -(-total // window)

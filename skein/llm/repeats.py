@@ -30,7 +30,7 @@ from skein.session import cut_lineage
 LEAST, GRAM = 50, 25
 SPAN = LEAST - GRAM + 1
 #: Bytes of text for each group of names, and groups of snippets for each of those.
-NAMES_BYTES, SNIPPET_GROUPS = 32 << 20, 8
+NAMES_BYTES, SNIPPET_GROUPS = 16 << 20, 8
 #: A name on more snippets is split by a second one.
 FREQUENT = 100_000
 
@@ -69,9 +69,8 @@ def maximal_repeats(pool: np.ndarray, at: np.ndarray, least: int) -> Repeats:
 
     room = at[text + 1] - start
     width = int(room.max())
-    step = np.arange(width)
-    suffix = np.append(pool, np.zeros(width, np.uint8))[start[:, None] + step]
-    suffix[step >= room[:, None]] = 0
+    suffix = _views(pool, start, width)
+    suffix[np.arange(width) >= room[:, None]] = 0
     order = np.argsort(suffix.view(f"S{width}").ravel(), kind="stable")
     suffix, text, start, left, room = (x[order] for x in (suffix, text, start, left, room))
     differ = suffix[1:] != suffix[:-1]
@@ -113,22 +112,33 @@ class Snippets(NamedTuple):
 
 def snippets(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray | None = None) -> Snippets:
     """Every 50-byte window of the texts in one snippet of at most 26 windows."""
-    windows = np.maximum(np.diff(offsets) - LEAST + 1, 0)
-    at, doc = ranges(offsets[:-1], windows), np.repeat(np.arange(len(windows)), windows)
-    if not len(at):
-        return Snippets(np.zeros(0, np.uint64), doc, at, at)
+    none = np.zeros(0, np.int64)
+    if len(data) < LEAST:
+        return Snippets(np.zeros(0, np.uint64), none, none, none)
     gram = PrefixHash(data).windows(GRAM)
-    name = _least_of(gram, SPAN)[at]
+    name = _least_of(gram, SPAN)
     if frequent is not None and len(frequent):
-        second = _least_of(mix(gram ^ np.uint64(0x5851F42D4C957F2D)), SPAN)[at]
+        second = _least_of(mix(gram ^ np.uint64(0x5851F42D4C957F2D)), SPAN)
         name = np.where(np.isin(name >> np.uint64(16), frequent), mix(name ^ mix(second)), name)
-    new = np.ones(len(at), bool)
-    new[1:] = (name[1:] != name[:-1]) | (doc[1:] != doc[:-1])
-    first = np.flatnonzero(new)
-    new |= (np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))) % SPAN == 0
+    new = np.ones(len(name), bool)
+    np.not_equal(name[1:], name[:-1], out=new[1:])
+    new[offsets[:-1][offsets[:-1] < len(name)]] = True
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1
-    return Snippets(name[first], doc[first], at[first], at[last] + LEAST)
+    doc = np.searchsorted(offsets, first, side="right") - 1
+    # Windows may not reach into the next text.
+    windows = np.minimum(np.append(first[1:], len(name)), offsets[doc + 1] - LEAST + 1) - first
+    parts = np.maximum(-(-windows // SPAN), 0)
+    whole = np.repeat(np.arange(len(first)), parts)
+    skip = ranges(np.zeros(len(first), np.int64), parts) * SPAN
+    start = first[whole] + skip
+    return Snippets(name[start], doc[whole], start,
+                    start + np.minimum(windows[whole] - skip, SPAN) + LEAST - 1)
+
+
+def _views(data: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+    """``width`` bytes from each of ``start``, with zeros after the end of ``data``."""
+    padded = np.append(data, np.zeros(width, np.uint8))
+    return np.lib.stride_tricks.sliding_window_view(padded, width)[start]
 
 
 def _block(path: str, columns: list[str] | None = None) -> Iterator[pa.RecordBatch]:
@@ -155,10 +165,14 @@ def _names(groups: int):
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 found = [snippets(*flat(x.column("text"))).name for x in _block(path, ["text"])]
-                name = np.sort(np.concatenate(found)) >> np.uint64(16) if found else np.zeros(0, np.uint64)
-                group = (name >> np.uint64(16)) * np.uint64(groups) >> np.uint64(32)
-                rows = [(g, path, x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes())
-                        for g, x in _split(group, name)]
+                name = np.concatenate(found) if found else np.zeros(0, np.uint64)
+                del found
+                name >>= np.uint64(16)
+                name.sort()
+                # Group g has the names from g / groups of their range on.
+                cuts = np.searchsorted(name, np.array([(g << 48) // groups for g in range(groups + 1)], np.uint64))
+                rows = [(g, path, name[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes())
+                        for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(("bucket", "path", "names"), r)) for r in rows],
                     pa.schema([("bucket", pa.int64()), ("path", pa.string()), ("names", pa.binary())]))
@@ -221,11 +235,8 @@ def _send_snippets(groups: int):
                     data, offsets = flat(part.column("text"))
                     some, key = _repeated_snippets(data, offsets, names, often)
                     size = some.end - some.start
-                    raw = np.zeros((len(size), LEAST + SPAN - 1), np.uint8)
-                    raw[np.repeat(np.arange(len(size)), size), ranges(np.zeros(len(size), np.int64), size)] = \
-                        data[ranges(some.start, size)]
-                    doc = _ids(part)[some.doc]
-                    parts.append((some.name, key, doc, size, raw))
+                    parts.append((some.name, key, _ids(part)[some.doc], size,
+                                  _views(data, some.start, LEAST + SPAN - 1)))
                 if not parts:
                     continue
                 name, key, doc, size, raw = map(np.concatenate, zip(*parts))

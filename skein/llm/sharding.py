@@ -105,9 +105,12 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], order: str, shards: int,
     # At most 2**bits - 1 cut points for each column reach the driver.
     cuts = df.agg(*[F.percentile_approx(x, share, 1000).alias(f"c{i}")
                     for i, x in enumerate(numbers)]).first()
-    levels = [sum(((x > F.lit(cut)).cast("int") for cut in sorted(set(found or []))), F.lit(0))
-              for x, found in zip(numbers, cuts)]
-    placed = df.withColumn("curve_index", curve_index(levels, bits))
+    # Each step is a projection of its own, so no number is worked out twice for a row.
+    names = [f"_level{i}" for i in range(len(dims))]
+    levels = {name: sum(((F.col(name) > F.lit(cut)).cast("int") for cut in sorted(set(found or []))), F.lit(0))
+              for name, found in zip(names, cuts)}
+    placed = (df.withColumns(dict(zip(names, numbers))).withColumns(levels)
+              .withColumn("curve_index", curve_index([F.col(x) for x in names], bits)).drop(*names))
     stored = cut_lineage(placed.orderBy("curve_index", F.col(f"`{order}`"))
                          .withColumn("_at", F.monotonically_increasing_id()))
 

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
-SLICE_BYTES = 2 << 20
+#: Small enough for the arrays of a slice to stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 IS_SPACE = np.zeros(256, bool)
@@ -72,7 +73,12 @@ class PrefixHash:
     def windows(self, width: int) -> np.ndarray:
         """The hash of each window of ``width`` bytes, by its start."""
         count = max(0, len(self.sums) - width)
-        return mix((self.sums[width:] - self.sums[:count]) * self.back[:count])
+        h = self.sums[width:] - self.sums[:count]
+        h *= self.back[:count]
+        h ^= h >> np.uint64(31)
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        h ^= h >> np.uint64(32)
+        return h
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skein.llm.files import create, locate, read_each
 from skein.llm.textbytes import slices
-from skein.llm.tokens import chunk_tokenizer, encode_with_end, tokenizer_path
+from skein.llm.tokens import TEXT_BYTES, chunk_tokenizer, encode_with_end, tokenizer_path
 from skein.session import cut_lineage, work_path
 
 #: Sequences in one record batch of a file.
@@ -101,7 +101,7 @@ class SequenceFile:
 def _write(path: str, folder: str, end_id: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, writer, count = chunk_tokenizer(path, False), None, 0
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", TEXT_BYTES):
             if writer is None:
                 uri, sink = create(folder, ".arrow")
                 writer = SequenceWriter(sink, length, tokenizer.tokenizer.get_vocab_size() > 1 << 16)

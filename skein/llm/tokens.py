@@ -16,7 +16,9 @@ import pyarrow as pa
 from skein.llm.textbytes import IS_SPACE, TO_LOWER, PrefixHash, Words, flat, ranges
 
 #: Distinct chunks that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: Bytes of text to take at once, so that a frequent chunk is looked up once for many uses.
+TEXT_BYTES = 3 << 18
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -86,12 +88,13 @@ class ChunkTokenizer:
             example[chunk[::-1]] = np.arange(len(chunk))[::-1]
             raw = data.tobytes()
             texts = [raw[start[i] : end[i]].decode() for i in example[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [np.array(x.ids, np.uint32) for at in range(0, len(texts), 2048) for x in
+                     self.tokenizer.encode_batch_fast(texts[at : at + 2048], add_special_tokens=False)]
             size = np.fromiter(map(len, found), np.int64, len(found))
             known[new] = np.arange(len(self.size), len(self.size) + len(new))
             self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
             self.size = np.concatenate([self.size, size])
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
+            self.ids = np.concatenate([self.ids, *found])
             self.rows.update(zip((distinct[i] for i in new), known[new].tolist()))
         row = known[chunk]
         size = self.size[row]
