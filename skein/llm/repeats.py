@@ -117,8 +117,9 @@ def snippets(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray | None
         return Snippets(np.zeros(0, np.uint64), none, none, none)
     gram = PrefixHash(data).windows(GRAM)
     name = _least_of(gram, SPAN)
-    if frequent is not None and len(frequent):
-        second = _least_of(mix(gram ^ np.uint64(0x5851F42D4C957F2D)), SPAN)
+    split = frequent is not None and len(frequent)
+    if split:
+        name, second = mix(name), _least_of(mix(gram ^ np.uint64(0x5851F42D4C957F2D)), SPAN)
         name = np.where(np.isin(name >> np.uint64(16), frequent), mix(name ^ mix(second)), name)
     new = np.ones(len(name), bool)
     np.not_equal(name[1:], name[:-1], out=new[1:])
@@ -131,7 +132,8 @@ def snippets(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray | None
     whole = np.repeat(np.arange(len(first)), parts)
     skip = ranges(np.zeros(len(first), np.int64), parts) * SPAN
     start = first[whole] + skip
-    return Snippets(name[start], doc[whole], start,
+    # The smallest hashes are all low; mixed again, names spread evenly over groups.
+    return Snippets(name[start] if split else mix(name[start]), doc[whole], start,
                     start + np.minimum(windows[whole] - skip, SPAN) + LEAST - 1)
 
 
@@ -231,7 +233,7 @@ def _send_snippets(groups: int):
                 own = batch.filter(pa.array(paths == path))
                 names, often = np.sort(_joined(own.column("names"), "<u8")), _joined(own.column("often"), "<u8")
                 parts = []
-                for part in _block(path, ["doc_id", "text"]) if len(names) else ():
+                for part in _block(path, ["doc_id", "text"]) if len(names) else []:
                     data, offsets = flat(part.column("text"))
                     some, key = _repeated_snippets(data, offsets, names, often)
                     size = some.end - some.start
