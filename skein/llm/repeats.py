@@ -203,6 +203,13 @@ def _repeated_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                    for y in (many, often))], ["path", "names", "often"])
 
 
+def _among(x: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``x`` are in the sorted ``known``, at a cost that follows ``x``."""
+    if not len(known):
+        return np.zeros(len(x), bool)
+    return known[np.minimum(np.searchsorted(known, x), len(known) - 1)] == x
+
+
 def _joined(column: pa.Array, kind) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
 
@@ -216,10 +223,10 @@ def _repeated_snippets(data: np.ndarray, offsets: np.ndarray, names: np.ndarray,
         finer = snippets(data, offsets, often)
         plain = np.isin(finer.name, some.name[~again])
         some = Snippets(*(np.concatenate([x[~again], y[~plain]]) for x, y in zip(some, finer)))
-        keep = np.concatenate([np.isin(some.name[: (~again).sum()] >> np.uint64(16), names),
+        keep = np.concatenate([_among(some.name[: (~again).sum()] >> np.uint64(16), names),
                                np.ones((~plain).sum(), bool)])
     else:
-        keep = np.isin(some.name >> np.uint64(16), names)
+        keep = _among(some.name >> np.uint64(16), names)
     some = Snippets(*(x[keep] for x in some))
     return some, PrefixHash(data).spans(some.start, some.end)
 
@@ -317,13 +324,15 @@ def _remove(schema: pa.Schema):
             for path in dict.fromkeys(paths):
                 own = batch.filter(pa.array(paths == path))
                 names, often = np.sort(_joined(own.column("names"), "<u8")), _joined(own.column("often"), "<u8")
-                found = np.sort(_joined(own.column("found"), FOUND), order="key")
+                found = _joined(own.column("found"), FOUND)
+                found = found[np.argsort(found["key"])]
+                keys = found["key"].copy()
                 for part in _block(path):
                     data, offsets = flat(part.column("text"))
                     cover = np.zeros(len(data) + 1, np.int32)
                     if len(found):
                         some, key = _repeated_snippets(data, offsets, names, often)
-                        begin, end = (np.searchsorted(found["key"], key, side=s) for s in ("left", "right"))
+                        begin, end = (np.searchsorted(keys, key, side=s) for s in ("left", "right"))
                         hit, at = found[ranges(begin, end - begin)], np.repeat(np.arange(len(key)), end - begin)
                         earlier = hit["doc"] < _ids(part)[some.doc[at]]
                         start = some.start[at[earlier]] + hit["offset"][earlier]
