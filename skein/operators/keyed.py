@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.operators.relational import dense_index
+from skein.session import cut_lineage
 
 
 # ------------------------------------------------------------------ projections
@@ -246,11 +247,15 @@ def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str,
 
 def sort_rows(df: DataFrame, exprs: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Total order, exposed as a 1-based rank column (a range-partitioned
-    sort, not a single-partition window)."""
-    ordered = df.orderBy(*exprs)
-    return ordered.withColumn("_seq", F.monotonically_increasing_id()) \
-        .transform(lambda d: dense_index(d, "_seq", index_col=rank_col)) \
-        .withColumn(rank_col, F.col(rank_col) + 1).drop("_seq")
+    sort, not a single-partition window).
+
+    The sorted rows are stored with their sequence numbers before they are
+    ranked: a second sort may cut its partitions elsewhere and number the
+    rows anew.
+    """
+    ordered = cut_lineage(df.orderBy(*exprs).withColumn("_seq", F.monotonically_increasing_id()))
+    return (dense_index(ordered, "_seq", index_col=rank_col)
+            .withColumn(rank_col, F.col(rank_col) + 1).drop("_seq"))
 
 
 def take_first(df: DataFrame, order: Sequence[Column], n: int = 1) -> DataFrame:

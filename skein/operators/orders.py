@@ -67,9 +67,6 @@ def match_counts(lines: DataFrame, keys: list[str], id_col: str = "id") -> DataF
             .select(id_col, F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")))
 
 
-REQUEST_SCHEMA = "foodItem string"
-
-
 def price_lookup(requests: DataFrame, menu: DataFrame, body_col: str = "body") -> DataFrame:
     """Answer JSON request bodies naming a ``foodItem`` with its menu price.
 
@@ -77,9 +74,11 @@ def price_lookup(requests: DataFrame, menu: DataFrame, body_col: str = "body") -
     not on the menu, or 'bad_request' when the body is not a JSON object with
     a string ``foodItem``.
     """
-    parsed = requests.withColumn(
-        "_req", F.from_json(F.col(body_col), REQUEST_SCHEMA, {"mode": "PERMISSIVE"}))
-    item = F.col("_req.foodItem")
+    named = F.try_variant_get(F.try_parse_json(body_col), "$.foodItem", "variant")
+    parsed = requests.withColumn("_named", named).withColumn(
+        "_item_name", F.when(F.schema_of_variant("_named") == "STRING",
+                             F.try_variant_get("_named", "$", "string")))
+    item = F.col("_item_name")
     prices = _menu_side(menu.groupBy(F.col("food_item").alias("_item"))
                         .agg(F.min("price").alias("_price")))
     joined = parsed.join(prices, item == F.col("_item"), "left")

@@ -37,14 +37,15 @@ def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def upsert(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[str],
            stamp: str = "last_updated") -> DataFrame:
     """Insert ``rows`` into the keyed table at ``table_dir``, replacing rows
-    with the same key; returns the new version."""
+    with the same key whatever their stamp; among new rows with one key the
+    greatest ``stamp`` wins.  Returns the new version."""
     versions = _versions(spark, table_dir)
     new = rows.withColumn("_new", F.lit(1))
     if versions:
         old = spark.read.parquet(f"{table_dir}/{versions[-1]}").withColumn("_new", F.lit(0))
         new = new.unionByName(old.select(*new.columns))
     cols = [c for c in rows.columns if c not in keys]
-    best = F.max(F.struct(F.col(stamp), F.col("_new"), *[F.col(c) for c in cols if c != stamp]))
+    best = F.max(F.struct(F.col("_new"), F.col(stamp), *[F.col(c) for c in cols if c != stamp]))
     merged = new.groupBy(*keys).agg(best.alias("_b")).select(
         *keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
     nxt = int(versions[-1][1:]) + 1 if versions else 1

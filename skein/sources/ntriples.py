@@ -16,7 +16,9 @@ TRIPLE_COLUMNS = ["s", "p", "o", "o_kind", "datatype", "lang"]
 
 _IRI = r"<([^<>\"{}|^`\\\s]*)>"
 _BNODE = r"_:([A-Za-z0-9_][A-Za-z0-9_.\-]*?)"
-_LITERAL = (r"\"((?:[^\"\\\n\r]|\\[\"\\nrt]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*)\""
+# Possessive repeats match in a loop; others recurse for each character and
+# overflow the stack on long literals.
+_LITERAL = (r"\"((?:[^\"\\\n\r]++|\\[\"\\nrt]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+)\""
             r"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^" + _IRI + ")?")
 # Groups: 1 subject IRI, 2 subject blank label, 3 predicate, 4 object IRI,
 # 5 object blank label, 6 literal body, 7 language tag, 8 datatype IRI.
@@ -159,7 +161,7 @@ def convert_rdf(spark, src: str, in_format: str, out_format: str, dst: str,
 # ------------------------------------------------------------------ flat Turtle
 
 _TTL_TOKEN = (r"<[^<>\"{}|^`\\\s]*>"
-              r"|\"(?:[^\"\\\n\r]|\\.)*\"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^(?:<[^>\s]*>"
+              r"|\"(?:[^\"\\\n\r]++|\\.)*+\"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^(?:<[^>\s]*>"
               r"|[A-Za-z][\w-]*:[\w-]*))?"
               r"|_:[A-Za-z0-9_][A-Za-z0-9_\-]*"
               r"|[A-Za-z][\w-]*:(?:[\w-]|\.(?=[\w-]))*"
@@ -238,12 +240,12 @@ def read_turtle_flat(spark, paths, block_lines: int = 1 << 16) -> DataFrame:
         local = F.regexp_extract(tok, r"^[A-Za-z]?[\w-]*:(.*)$", 1)
         return (F.when(tok == "a", F.lit(RDF_TYPE_IRI))
                 .when(tok.startswith("<"), F.regexp_extract(tok, r"^<(.*)>$", 1))
-                .when(tok.startswith("_:"), F.concat(scope, F.substring(tok, 3, 1 << 20)))
+                .when(tok.startswith("_:"), F.concat(scope, F.substr(tok, F.lit(3))))
                 .otherwise(F.concat(F.element_at(F.col("_pm"), pfx), local)))
 
     s_tok, p_tok, o_tok = F.col("t.s"), F.col("t.p"), F.col("t.o")
     lit = o_tok.startswith('"')
-    body = F.regexp_extract(o_tok, r'^"((?:[^"\\]|\\.)*)"', 1)
+    body = F.regexp_extract(o_tok, r'^"((?:[^"\\]++|\\.)*+)"', 1)
     lang = F.regexp_extract(o_tok, r'"@([A-Za-z]+(?:-[A-Za-z0-9]+)*)$', 1)
     dt_tok = F.regexp_extract(o_tok, r'"\^\^(.*)$', 1)
     number = o_tok.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
