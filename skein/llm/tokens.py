@@ -16,7 +16,7 @@ import pyarrow as pa
 from skein.llm.textbytes import IS_SPACE, TO_LOWER, PrefixHash, Words, flat, ranges
 
 #: Distinct chunks that a worker remembers before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 500_000
 #: Bytes of text to take at once, so that a frequent chunk is looked up once for many uses.
 TEXT_BYTES = 3 << 18
 
