@@ -15,8 +15,12 @@ import pyarrow as pa
 
 from skein.llm.textbytes import IS_SPACE, TO_LOWER, PrefixHash, Words, flat, ranges
 
-#: Distinct chunks that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+#: Ids of distinct chunks that a worker remembers before it starts anew.
+REMEMBERED = 1 << 22
+#: The table of chunks has two to this power of slots.
+SLOT_BITS = 20
+#: New chunks that are tokenized as one text.
+JOINED = 1024
 #: Bytes of text to take at once, so that a frequent chunk is looked up once for many uses.
 TEXT_BYTES = 3 << 18
 
@@ -47,12 +51,15 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.lower = lower
+        self.between = " \x01 " if lower else " \x01"
+        self.mark = self.tokenizer.encode(self.between, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
-        self.rows: dict[int, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.start = self.size = np.zeros(0, np.int64)
+        """Empty the table of chunks: each slot has one chunk's hash and where its ids are."""
+        self.keys = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.start, self.size = np.zeros((2, 1 << SLOT_BITS), np.int32)
+        self.ids, self.used = np.zeros(1 << 18, np.uint32), 0
 
     def _chunks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start and end of each chunk, and the chunks before each text."""
@@ -64,11 +71,54 @@ class ChunkTokenizer:
             end = np.sort(np.concatenate([words.end, stops]))
         else:
             space = IS_SPACE[data]
-            gaps = np.flatnonzero(space[1:] & ~(space | _WIDE_SPACE[data])[:-1]) + 1
-            start = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], gaps, stops]))
+            starts = np.zeros(len(data), bool)
+            starts[1:] = space[1:] & ~(space | _WIDE_SPACE[data])[:-1]
+            starts[stops] = True
+            starts[offsets[:-1][np.diff(offsets) > 0]] = True
+            start = np.flatnonzero(starts)
             end = np.append(start[1:], len(data))[: len(start)]
         return start, end, np.searchsorted(start, offsets)
 
+    def _each(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for at in range(0, len(texts), 2048) for x in
+                self.tokenizer.encode_batch_fast(texts[at : at + 2048], add_special_tokens=False)]
+
+    def _joined(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks and the number of each.  They are tokenized as one text, in
+        which a control character that no chunk has stands between them."""
+        if not chunks:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        text = self.between.encode().join([*chunks, b""]).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self.mark[-1])
+        size = np.diff(marks, prepend=-1) - len(self.mark)
+        keep = np.ones(len(ids), bool)
+        for back in range(len(self.mark)):
+            keep[marks - back] = False
+        return ids[keep], size
+
+    def _tokenize(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids of the distinct chunks from ``start`` to ``end``, and where those of each
+        begin and how many they are."""
+        # Chunks that could grow together with what stands between them are taken singly.
+        single = np.diff(np.searchsorted(np.flatnonzero(data == 1), np.stack([start, end]), "left"), axis=0)[0] > 0
+        if not self.lower:
+            last = data[end - 1]
+            single |= ~IS_SPACE[data[start]] | IS_SPACE[last] | _WIDE_SPACE[last]
+        raw, order = data.tobytes(), np.argsort(single, kind="stable")
+        spans = list(zip(start[order].tolist(), end[order].tolist()))
+        many = len(order) - int(single.sum())
+        parts = [self._joined([raw[a:b] for a, b in spans[at : min(at + JOINED, many)]])
+                 for at in range(0, many, JOINED)]
+        alone = self._each([raw[a:b].decode() for a, b in spans[many:]])
+        size = np.empty(len(order), np.int64)
+        size[order] = np.concatenate([*(x for _, x in parts), np.fromiter(map(len, alone), np.int64, len(alone))])
+        ids = np.concatenate([*(x for x, _ in parts), *alone])
+        sorted_size = size[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(sorted_size) - sorted_size
+        return ids, place, size
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, and the ids before each text."""
         data, offsets = flat(column)
@@ -77,29 +127,31 @@ class ChunkTokenizer:
         if self.lower:
             data = TO_LOWER[data]
         start, end, first = self._chunks(data, offsets)
-        coded = pa.array(PrefixHash(data).spans(start, end)).dictionary_encode()
-        chunk, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        if len(self.rows) > REMEMBERED:
+        if self.used > REMEMBERED:
             self._forget()
-        known = np.fromiter((self.rows.get(x, -1) for x in distinct), np.int64, len(distinct))
-        new = np.flatnonzero(known < 0)
+        name = PrefixHash(data).spans(start, end)
+        slot = (name >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        place, size = self.start[slot], self.size[slot]
+        new = np.flatnonzero(self.keys[slot] != name)
         if len(new):
-            example = np.empty(len(distinct), np.int64)
-            example[chunk[::-1]] = np.arange(len(chunk))[::-1]
-            raw = data.tobytes()
-            texts = [raw[start[i] : end[i]].decode() for i in example[new]]
-            found = [np.array(x.ids, np.uint32) for at in range(0, len(texts), 2048) for x in
-                     self.tokenizer.encode_batch_fast(texts[at : at + 2048], add_special_tokens=False)]
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            known[new] = np.arange(len(self.size), len(self.size) + len(new))
-            self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
-            self.size = np.concatenate([self.size, size])
-            self.ids = np.concatenate([self.ids, *found])
-            self.rows.update(zip((distinct[i] for i in new), known[new].tolist()))
-        row = known[chunk]
-        size = self.size[row]
-        before = np.concatenate([[0], np.cumsum(size)])
-        return self.ids[ranges(self.start[row], size)], before[first]
+            coded = pa.array(name[new]).dictionary_encode()
+            which = coded.indices.to_numpy()
+            example = np.empty(len(coded.dictionary), np.int64)
+            example[which] = new
+            ids, at, count = self._tokenize(data, start[example], end[example])
+            at += self.used
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids[: self.used], np.zeros(len(self.ids) + len(ids), np.uint32)])
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.used += len(ids)
+            place[new], size[new] = at[which], count[which]
+            # Of chunks that share a slot, one stays; the others are tokenized again when next met.
+            kept = np.unique(slot[example], return_index=True)[1]
+            example, at, count = example[kept], at[kept], count[kept]
+            where = slot[example]
+            self.keys[where], self.start[where], self.size[where] = name[example], at, count
+        before = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        return self.ids[ranges(place, size)], before[first]
 
 
 @functools.lru_cache(maxsize=2)
