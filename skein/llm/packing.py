@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.llm.textbytes import slices
+from skein.llm.textbytes import flat, slices
 from skein.llm.tokens import TEXT_BYTES, chunk_tokenizer, encode_with_end, tokenizer_path
 from skein.session import cut_lineage
 
@@ -60,9 +60,11 @@ def window_plan(counts: Mapping[int, int], window: int) -> list[tuple[dict[int,
 
 
 def _cut(path: str, end_id: int, window: int):
-    """Pieces of documents, each numbered among those of its length in its task."""
+    """Pieces of documents, each numbered among those of its length in its task.  Their
+    ids take two bytes where the vocabulary allows, else four."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task = chunk_tokenizer(path, True), TaskContext.get().partitionId()
+        width = 2 if max(tokenizer.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
         seen = np.zeros(window + 1, np.int64)
         for part in slices(batches, "text", TEXT_BYTES):
             ids, at = encode_with_end(tokenizer, part.column("text"), end_id)
@@ -77,10 +79,10 @@ def _cut(path: str, end_id: int, window: int):
             nth[order] = np.arange(len(doc)) - np.searchsorted(ranked, ranked)
             nth += seen[length]
             seen += np.bincount(length, minlength=window + 1)
-            raw, first = memoryview(ids.astype("<u4").tobytes()), at[doc] + start
+            raw, first = memoryview(ids.astype(f"<u{width}").tobytes()), at[doc] + start
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length),
-                 pa.array(total[doc]), pa.array([raw[4 * a : 4 * (a + n)] for a, n in zip(first, length)],
+                 pa.array(total[doc]), pa.array([raw[width * a : width * (a + n)] for a, n in zip(first, length)],
                                                 pa.binary()),
                  pa.array(np.full(len(doc), task)), pa.array(nth)],
                 ["doc_id", "start", "length", "doc_tokens", "ids", "task", "nth"])
@@ -103,15 +105,19 @@ def _place(plan: list[tuple[dict[int, int], int]], window: int):
     keys = length_ * base + rank_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "ids", TEXT_BYTES):
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
             line = np.searchsorted(keys, length * base + rank, side="right") - 1
             turn, place = np.divmod(rank - rank_[line], count_[line])
-            kept = batch.select([x for x in batch.schema.names if x != "rank"])
+            narrow, ends = flat(batch.column("ids"))[0], np.append(0, np.cumsum(length))
+            ids = narrow.view(f"<u{len(narrow) // ends[-1]}").astype("<u4")
+            wide = pa.Array.from_buffers(pa.binary(), len(length), [
+                None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)])
+            kept = batch.select(["doc_id", "start", "length", "doc_tokens"])
             yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(sequence_[line] + turn),
+                [*kept.columns, wide, pa.array(sequence_[line] + turn),
                  pa.array(offset_[line] + place * length)],
-                [*kept.schema.names, "sequence_id", "offset"])
+                [*kept.schema.names, "ids", "sequence_id", "offset"])
     return run
 
 
