@@ -21,6 +21,8 @@ from skein.session import cut_lineage
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Documents with a lower probability of good quality go.
 LEAST_SCORE = 0.3
+#: Documents that share at least this many per cent of their shingles count as copies.
+COPY_PERCENT = 80
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-copies, keep the document with the smallest id."""
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    copies = (near_duplicates(docs, percent=COPY_PERCENT).filter("doc_id <> component_id")
+              .select("doc_id").distinct())
     return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skein.llm import chat, decontaminate, quality_rules, sharding, tokens, warc
 from skein.llm.components import components
 from skein.llm.near_duplicates import near_duplicates
@@ -98,6 +99,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_training_corpus_keeps_one_of_copies_alike_by_four_fifths(spark):
+    words = [f"w{i}" for i in range(204)]
+    texts = [words, *([f"new{i}" if i in changed else w for i, w in enumerate(words)]
+                      for changed in ((20, 60, 100, 140), (20, 60, 100, 140, 180)))]
+    alike = [len(shingles(" ".join(texts[0])) & shingles(" ".join(x)))
+             / len(shingles(" ".join(texts[0])) | shingles(" ".join(x))) for x in texts[1:]]
+    assert 0.81 < alike[0] < 0.83 and alike[1] < 0.8
+    for other, left in ((1, {1}), (2, {1, 2})):
+        rows = [(i, " ".join(t), "en", "s", 1, "x", None) for i, t in ((1, texts[0]), (2, texts[other]))]
+        kept = corpus_pipeline.keep_one_of_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+        assert {r["doc_id"] for r in kept.collect()} == left
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r["component"] for r in components(links).collect()} == {0}
