@@ -6,7 +6,9 @@ two of the document's min-hashes, and documents that agree in one go to the same
 child.  Since a node picks ``1 / similarity`` of them on average, two documents
 at the wanted similarity still meet after any number of levels with fair
 probability, and independent trees bring that close to one.  Documents that meet
-in a small node are compared with each other; large nodes branch on.
+in a small node are compared with each other.  Those in large nodes take part in
+another pass from the root with more levels, and with as many more trees as it
+takes to keep that probability.
 
 Exact copies take part once.  Links of each node's members with its smallest
 member come first: what they connect needs no further comparison, so a group of
@@ -15,6 +17,8 @@ thousands of copies costs a row for each member, not for each pair.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,21 +104,36 @@ def _branch(node: np.ndarray, row: np.ndarray, signature: np.ndarray, levels: in
     return node, row
 
 
-def _paths(trees: int, levels: int, similarity: float):
-    """Rows (``rep``, ``signature``[, ``node``]) to the nodes below."""
+@functools.cache
+def trees_needed(levels: int, similarity: float, loss: float) -> int:
+    """How many trees of ``levels`` levels let two documents of that similarity miss
+    each other in all of them with a probability of at most ``loss``.
+
+    All trees pick from the same min-hashes, so the share of them in which the two
+    agree is drawn once; for each share, ``apart`` is the chance to part in one tree."""
+    agreeing = np.arange(HASHES + 1)
+    weight = np.array([math.comb(HASHES, i) * similarity**i * (1 - similarity) ** (HASHES - i)
+                       for i in range(HASHES + 1)])
+    share, second, apart = agreeing / HASHES, 1 / similarity - 1, np.zeros(HASHES + 1)
+    for _ in range(levels):
+        child = 1 - share + share * apart
+        apart = child * (1 - second + second * child)
+    trees = 1
+    while (weight * apart**trees).sum() > loss:
+        trees += 1
+    return trees
+
+
+def _paths(trees: int, levels: int, similarity: float, seed: int):
+    """Rows (``rep``, ``signature``) to their nodes in trees that ``seed`` tells from others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        # Deep trees make hundreds of rows of one, so few rows are taken at once.
+        for batch in (x.slice(at, 1024) for x in batches for at in range(0, x.num_rows, 1024)):
             data, _ = flat(batch.column("signature"))
             signature = data.view(np.uint16).reshape(-1, HASHES)
-            row = np.arange(batch.num_rows)
-            if "node" in batch.schema.names:
-                node = batch.column("node").to_numpy().view(np.uint64)
-            else:
-                node = np.repeat(mix(np.arange(1, trees + 1, dtype=np.uint64)), len(row))
-                row = np.tile(row, trees)
-            node, row = _branch(node, row, signature, levels, similarity)
+            roots = mix(np.arange(1, trees + 1, dtype=np.uint64) + np.uint64(seed << 32))
+            node, row = _branch(np.repeat(roots, len(signature)), np.tile(np.arange(len(signature)), trees),
+                                signature, levels, similarity)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node.view(np.int64)), batch.column("rep").take(pa.array(row))],
                 ["node", "rep"])
@@ -175,22 +194,30 @@ def _confirm(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, trees: int = 10, levels: int = 4,
-                    node_limit: int = 256, deeper: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85, loss: float = 1e-4, levels: int = 4,
+                    node_limit: int = 1024, deeper: int = 2) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest document that a chain of
     links reaches; two documents are linked when they share at least ``percent``
     per cent of their distinct shingles.
 
-    ``trees`` and ``levels`` set the recall: at the threshold itself a pair meets
-    in some tree with a probability above 0.9999.  A node above ``node_limit``
-    whose members are not yet connected branches on, up to ``deeper`` times; what
-    is large even then is compared in blocks of that size, so no pair is left out.
+    A pair at the threshold itself is missed with a probability of at most ``loss``,
+    all passes taken together; more similar pairs are missed less often.  Members of
+    nodes above ``node_limit`` that are not yet connected go through up to ``deeper``
+    further passes, each of ``levels`` more levels than the one before.  What is large
+    even then is compared in blocks of that size, so no pair of such a node is left out.
 
     Null, empty and white-space texts have no shingles and link with nothing.
     Other columns are ignored, and an empty table gives an empty result.
     """
     similarity = percent / 100
+
+    def paths_of(some: DataFrame, depth: int) -> DataFrame:
+        down = levels * (depth + 1)
+        trees = trees_needed(down, similarity, loss / (deeper + 1))
+        return cut_lineage(some.mapInArrow(_paths(trees, down, similarity, depth),
+                                           "node bigint, rep bigint"))
+
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sets = cut_lineage(docs.mapInArrow(
         _sketches, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary"))
@@ -199,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, trees: int = 10, levels:
                           .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
     reps = classes.select("rep", "signature")
 
-    paths = cut_lineage(reps.mapInArrow(_paths(trees, levels, similarity), "node bigint, rep bigint"))
+    paths = paths_of(reps, 0)
     meeting = (paths.groupBy("node").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n"))
                .filter("n > 1"))
     members = cut_lineage(paths.join(meeting, "node"))
@@ -241,8 +268,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, trees: int = 10, levels:
         large = level.filter(F.col("n") > node_limit)
         if depth == deeper or large.isEmpty():
             break
-        level = open_nodes(large.select("node", "rep", "signature").mapInArrow(
-            _paths(trees, levels, similarity), "node bigint, rep bigint"))
+        # From the root again: below a node, a pair would get fewer chances to meet with each level.
+        level = open_nodes(paths_of(reps.join(large.select("rep").distinct(), "rep", "left_semi"), depth + 1))
     groups = components(links).withColumnRenamed("node", "rep")
 
     grouped = classes.select(*same, "rep").join(groups, "rep", "left").select(

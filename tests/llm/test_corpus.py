@@ -84,21 +84,41 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs):
-    sets = {r["doc_id"]: shingles(r["text"]) for r in docs.collect()}
+def groups_of_all_pairs(docs):
+    number = defaultdict(lambda: len(number))
+    sets = {r["doc_id"]: {number[x] for x in shingles(r["text"])} for r in docs.collect()}
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if v == old else v for k, v in group.items()}
-    want = {i: (len(sets[i]), group[i]) for i in sets}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs):
+    want = groups_of_all_pairs(docs)
     assert by_id(near_duplicates(docs), "n_shingles", "component_id") == want
     # With a limit of two members, nodes branch on and are compared in blocks.
     assert by_id(near_duplicates(docs, node_limit=2, deeper=1), "n_shingles", "component_id") == want
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_at_the_limit_are_found_in_a_large_group(spark):
+    """500 texts that are all alike; half of them pass the limit with one other text only."""
+    draw, texts = random.Random(11), []
+    for i in range(250):
+        words = [f"w{j}" for j in range(404)]
+        slots = draw.sample(range(7, 400, 5), 7)
+        for part in (slots[:1], [1, *slots[1:]]):
+            for j in part:
+                words[j] = f"new{i}x{j}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    want = groups_of_all_pairs(docs)
+    assert by_id(near_duplicates(docs, node_limit=64), "n_shingles", "component_id") == want
+
+
 def test_training_corpus_keeps_one_of_copies_alike_by_four_fifths(spark):
     words = [f"w{i}" for i in range(204)]
     texts = [words, *([f"new{i}" if i in changed else w for i, w in enumerate(words)]
