@@ -25,8 +25,6 @@ BLOCK = 2048
 LEVEL = 3
 #: Labelled documents of each kind that the model learns from, at most.
 SAMPLE = 3000
-#: Characters of a labelled document that it learns from.
-EXCERPT = 8192
 
 
 class CompressionModel(NamedTuple):
@@ -86,14 +84,14 @@ def fit(good: Sequence[str], bad: Sequence[str]) -> CompressionModel:
 def fit_labelled(docs: DataFrame, labels: DataFrame, usable: Column) -> CompressionModel:
     """Learn ``quality`` from labelled documents for which ``usable`` holds.
 
-    A fixed pseudo-random choice of up to 3,000 documents of each kind, and an excerpt
-    of up to 8,192 characters of each, go to the driver; this bound doesn't grow."""
+    A fixed pseudo-random choice of up to 3,000 documents of each kind goes to the
+    driver, with whole texts; their number doesn't grow with the corpus."""
     def texts(quality: int) -> DataFrame:
         known = labels.filter(usable & (F.col("quality") == quality)).select("doc_id")
         chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
         return docs.join(F.broadcast(chosen), "doc_id").select(
             F.lit(quality).alias("quality"), F.xxhash64("doc_id").alias("at"),
-            F.substring(F.coalesce("text", F.lit("")), 1, EXCERPT).alias("text"))
+            F.coalesce("text", F.lit("")).alias("text"))
 
     kinds: tuple[list[str], list[str]] = ([], [])
     for row in sorted(texts(0).unionByName(texts(1)).collect()):

@@ -17,7 +17,7 @@ from skein.llm import chat, decontaminate, quality_rules, sharding, tokens, warc
 from skein.llm.components import components
 from skein.llm.near_duplicates import near_duplicates
 from skein.llm.packing import pack_documents, window_plan
-from skein.llm.quality_model import fit, score_quality
+from skein.llm.quality_model import fit, fit_labelled, score_quality
 from skein.llm.repeats import maximal_repeats, remove_repeats
 from skein.llm.token_files import SequenceFile, read_token_files, write_token_files
 from skein.session import work_path
@@ -295,6 +295,19 @@ def test_compression_model_tells_held_out_texts_apart(spark):
     assert all(0 <= x <= 1 for x in scores.values()) and len(scores) == 102
 
 
+def test_compression_model_learns_from_the_end_of_long_texts(spark):
+    draw = random.Random(8)
+    shared, bad, good = ([("".join(draw.choices("abcdefghij", k=7))) for _ in range(300)] for _ in range(3))
+    texts = [" ".join(draw.choices(shared, k=1100) + draw.choices((bad, good)[i % 2], k=600)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = fit_labelled(docs, labels, F.lit(True))
+    ends = spark.createDataFrame([(i, " ".join(draw.choices(x, k=600))) for i, x in enumerate((bad, good))],
+                                 "doc_id bigint, text string")
+    score = {r["doc_id"]: r["score"] for r in score_quality(ends, model).collect()}
+    assert score[0] < 0.2 and score[1] > 0.8
+
+
 def test_items_are_found_with_small_edits(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
