@@ -33,8 +33,8 @@ from skein.session import cut_lineage
 
 SHINGLE = 5
 HASHES = 128
-#: Standard deviations by which an estimate may fall short before a pair is left out.
-MARGIN = 3.5
+#: Shingles that are looked up at once when all members of a node are compared.
+COLUMNS = 4096
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = _rng.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -157,28 +157,47 @@ def _linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(one) + len(two) - both)
 
 
-def _compare_all(percent: int):
-    """Links between members of one cell that lie in different components.  Only pairs
-    whose min-hashes agree often enough are compared in full; a link joins two
-    components, so no second one between them is looked for."""
-    share = percent / 100
-    least = HASHES * (share - MARGIN * (share * (1 - share) / HASHES) ** 0.5)
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of ``sets`` have in common, as a square table."""
+    value = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(value)
+    value, owner = value[order], owner[order]
+    times = np.diff(np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1], [True]])))
+    common = times > 1
+    owner = owner[np.repeat(common, times)]
+    column = np.repeat(np.arange(np.count_nonzero(common)), times[common])
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, np.count_nonzero(common), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), column[b - 1] - start + 1), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        both += (has @ has.T).astype(np.int64)
+    return both
+
 
+def _compare_all(percent: int):
+    """Links between members of one cell that lie in different components.  All pairs
+    are compared on their full sets; a link joins two components, and no second one
+    between them is given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
             cell, rep = (batch.column(x).to_numpy() for x in ("cell", "rep"))
-            component = batch.column("component").to_numpy().copy()
-            signature = flat(batch.column("signature"))[0].view(np.uint16).reshape(-1, HASHES)
+            components = batch.column("component").to_numpy()
             sets, links = _sets(batch.column("text")), []
             edges = np.flatnonzero(np.diff(cell)) + 1
             for a, b in zip([0, *edges], [*edges, len(cell)]):
-                for i in range(a, b - 1):
-                    others = np.arange(i + 1, b)[component[i + 1 : b] != component[i]]
-                    same = np.count_nonzero(signature[others] == signature[i], axis=1)
-                    for j in others[same >= least]:
-                        if component[j] != component[i] and _linked(sets[i], sets[j], percent):
-                            links.append((rep[i], rep[j]))
-                            component[a:b][component[a:b] == component[j]] = component[i]
+                component = components[a:b].copy()
+                if (component == component[0]).all():
+                    continue
+                both, size = shared_shingles(sets[a:b]), np.array([len(x) for x in sets[a:b]])
+                linked = 100 * both >= percent * (size[:, None] + size - both)
+                for i in range(b - a):
+                    others = np.flatnonzero(linked[i] & (component != component[i]))
+                    if len(others):
+                        joined, first = np.unique(component[others], return_index=True)
+                        links += [(rep[a + i], rep[a + j]) for j in others[first]]
+                        component[np.isin(component, joined)] = component[i]
             ends = np.array(links, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in ends], ["a", "b"])
     return run
@@ -248,7 +267,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, loss: float = 1e-4, leve
                  .withColumn("component", F.coalesce("component", "rep")))
         mixed = (known.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"),
                                            F.max("component").alias("hi")).filter("lo < hi"))
-        return cut_lineage(known.join(mixed.select("node", "n"), "node").join(reps, "rep"))
+        return cut_lineage(known.join(mixed.select("node", "n"), "node"))
 
     level = open_nodes(members)
     for depth in range(deeper + 1):
@@ -261,7 +280,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, loss: float = 1e-4, leve
         cells = (ready.withColumn("i", block.cast("int")).withColumn("j", F.explode(other))
                  .withColumn("cell", F.xxhash64("node", F.least("i", "j"), F.greatest("i", "j")))
                  .join(texts.withColumnRenamed("doc_id", "rep"), "rep")
-                 .select("cell", "rep", "component", "signature", "text"))
+                 .select("cell", "rep", "component", "text"))
         links = links.unionByName(cut_lineage(
             cells.repartition("cell").sortWithinPartitions("cell", "rep")
             .mapInArrow(_compare_all(percent), "a bigint, b bigint")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skein.llm import chat, decontaminate, quality_rules, sharding, tokens, warc
 from skein.llm.components import components
-from skein.llm.near_duplicates import near_duplicates
+from skein.llm.near_duplicates import _compare_all, near_duplicates
 from skein.llm.packing import pack_documents, window_plan
 from skein.llm.quality_model import fit, fit_labelled, score_quality
 from skein.llm.repeats import maximal_repeats, remove_repeats
@@ -119,6 +119,18 @@ def test_pairs_at_the_limit_are_found_in_a_large_group(spark):
     assert by_id(near_duplicates(docs, node_limit=64), "n_shingles", "component_id") == want
 
 
+def test_pairs_are_linked_by_full_sets_alone():
+    """Two texts above the limit whose min-hashes, made up for the test, never agree."""
+    words = [f"w{i}" for i in range(404)]
+    other = [f"new{i}" if i in range(20, 140, 20) else w for i, w in enumerate(words)]
+    sketches = [np.full(128, i, np.uint16).tobytes() for i in (1, 2)]
+    cell = pa.RecordBatch.from_arrays(
+        [pa.array([5, 5]), pa.array([1, 2]), pa.array([1, 2]), pa.array(sketches, pa.binary()),
+         pa.array([" ".join(words), " ".join(other)])], ["cell", "rep", "component", "signature", "text"])
+    links = [x for part in _compare_all(85)(iter([cell])) for x in part.to_pylist()]
+    assert links == [{"a": 1, "b": 2}]
+
+
 def test_training_corpus_keeps_one_of_copies_alike_by_four_fifths(spark):
     words = [f"w{i}" for i in range(204)]
     texts = [words, *([f"new{i}" if i in changed else w for i, w in enumerate(words)]
