@@ -108,10 +108,11 @@ def slices(batches: Iterator[pa.RecordBatch], text: str,
 
 
 class Words:
-    """The words (runs of other than ASCII white space) of a batch of texts."""
+    """The words of a batch of texts: runs of the bytes that ``solid`` marks, by
+    default of all but ASCII white space."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        solid = ~IS_SPACE[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, solid: np.ndarray | None = None):
+        solid = ~IS_SPACE[data] if solid is None else solid
         edge = np.flatnonzero(solid[1:] != solid[:-1]) + 1 if len(data) else np.zeros(0, np.int64)
         # A word also ends where its document does.
         inner = offsets[1:-1]
@@ -130,6 +131,12 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def spelled(data: np.ndarray, solid: np.ndarray, words: Words) -> pa.StringArray:
+    """The words themselves, found as runs of ``solid`` bytes."""
+    at = np.concatenate([[0], np.cumsum(words.end - words.start)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(words.start), pa.py_buffer(at), pa.py_buffer(data[solid]))
+
+
 def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """``start[0], start[0]+1, ...`` for ``length[0]`` steps, then the next range."""
     total = int(length.sum())
