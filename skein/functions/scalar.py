@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SIGNED_INT_RE = r"^[+-]?[0-9]+$"
 DIGITS_RE = r"^[0-9]+$"
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+SCIENTIFIC_RE = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def col_(c: str | Column) -> Column:
@@ -27,9 +28,10 @@ def signed_int_or_null(c: str | Column, kind: str = "int") -> Column:
 
 
 def decimal_or_null(c: str | Column) -> Column:
-    """Parse a plain decimal number (no exponent); anything else gives NULL."""
+    """Parse a decimal number, which may have a sign, an exponent and spaces around
+    it; anything else gives NULL."""
     c = col_(c)
-    return F.when(c.rlike(DECIMAL_RE), c.try_cast("double"))
+    return F.when(c.rlike(SCIENTIFIC_RE), F.trim(c).try_cast("double"))
 
 
 def digits_or_zero(c: str | Column, kind: str = "int") -> Column:

@@ -333,6 +333,19 @@ def same_as_rule(facts: DataFrame, groups: DataFrame) -> DataFrame:
 RULES = ("subclass", "subproperty", "inverse", "transitive", "same_as", "defined_class")
 
 
+def _extends_schema(fresh: DataFrame, schema: Schema) -> bool:
+    """Whether new statements say something of classes or properties that isn't known."""
+    known = (schema.subclass.select(F.lit(SUBCLASS).alias("p"), F.col("a").alias("s"), F.col("b").alias("o"))
+             .unionByName(schema.subproperty.select(F.lit(SUBPROPERTY).alias("p"), F.col("a").alias("s"),
+                                                    F.col("b").alias("o")))
+             .unionByName(schema.inverse.select(F.lit(INVERSE).alias("p"), F.col("a").alias("s"),
+                                                F.col("b").alias("o"))))
+    says = fresh.filter(F.col("p").isin(SUBCLASS, SUBPROPERTY, INVERSE, DOMAIN, RANGE, EQUIVALENT_CLASS, INTERSECTION,
+                                        ON_PROPERTY, SOME_VALUES, RDF_FIRST, RDF_REST)
+                        | (F.col("p") == RDF_TYPE) & (F.col("o") == TRANSITIVE))
+    return not says.join(known, ["p", "s", "o"], "left_anti").isEmpty()
+
+
 def entail(graph: DataFrame, rules: Sequence[str] = RULES, domain_range: bool = False,
            max_rounds: int = 100) -> DataFrame:
     """The graph plus everything the rules imply, applied together.
@@ -353,12 +366,12 @@ def entail(graph: DataFrame, rules: Sequence[str] = RULES, domain_range: bool =
         not schema.subproperty.filter(F.col("b") == SAME_AS).isEmpty()
         or not schema.inverse.filter(F.col("b") == SAME_AS).isEmpty())
     delta = g
-    for round_no in range(max_rounds):
+    for _ in range(max_rounds):
         parts = []
         if "subclass" in rules:
-            parts.append(subclass_rule(delta, schema, with_schema=round_no == 0))
+            parts.append(subclass_rule(delta, schema, with_schema=delta is g))
         if "subproperty" in rules:
-            parts.append(subproperty_rule(delta, schema, with_schema=round_no == 0))
+            parts.append(subproperty_rule(delta, schema, with_schema=delta is g))
         if "inverse" in rules:
             parts.append(inverse_rule(delta, schema))
         if "domain_range" in rules:
@@ -377,6 +390,9 @@ def entail(graph: DataFrame, rules: Sequence[str] = RULES, domain_range: bool =
             return g
         g = g.unionByName(fresh)
         delta = fresh
+        if _extends_schema(fresh, schema):
+            # All statements may have new consequences now.
+            schema, delta = read_schema(g, max_rounds), g
         if regroup and _joins_groups(fresh, groups):
             groups = alias_groups(g, max_rounds)
     raise RoundLimitError(f"entailment did not converge in {max_rounds} rounds")
@@ -401,14 +417,30 @@ def is_var(term: str) -> bool:
 def match_pattern(graph: DataFrame, s: str, p: str, o: str) -> DataFrame:
     """Bindings of one triple pattern; ``?name`` terms are variables.
 
-    A constant object matches the object's text (an IRI or a literal's
-    value); a variable in object position binds that text.
+    A constant object in double quotes is a plain literal, any other an IRI or
+    blank node.  A variable in object position binds the object's text.
     """
+    return _bindings(graph, s, p, o).select(*dict.fromkeys(t[1:] for t in (s, p, o) if is_var(t)))
+
+
+def is_object(term: str) -> Column:
+    """Whether the object of a row is the constant ``term``."""
+    if not term.startswith('"'):
+        return (F.col("o") == term) & (F.col("o_kind") != "literal")
+    return ((F.col("o") == term[1:-1]) & (F.col("o_kind") == "literal") & F.isnull("lang")
+            & F.coalesce(F.col("datatype") == XSD + "string", F.lit(True)))
+
+
+def _bindings(graph: DataFrame, s: str, p: str, o: str) -> DataFrame:
+    """Bindings with a second column for each variable, ``<name> kind``: empty for
+    resources, else what tells literals of the same text apart."""
     terms = {"s": s, "p": p, "o": o}
     df = graph
     for col, term in terms.items():
         if not is_var(term):
-            df = df.filter(F.col(col) == F.lit(term))
+            df = df.filter(is_object(term) if col == "o" else F.col(col) == F.lit(term))
+    if o in (s, p):
+        df = df.filter(F.col("o_kind") != "literal")
     first_col: dict[str, str] = {}
     for col, term in terms.items():
         if not is_var(term):
@@ -419,7 +451,10 @@ def match_pattern(graph: DataFrame, s: str, p: str, o: str) -> DataFrame:
             first_col[term] = col
     if not first_col:
         raise ValueError("a pattern needs at least one variable")
-    return df.select(*[F.col(col).alias(term[1:]) for term, col in first_col.items()])
+    literal = F.when(F.col("o_kind") == "literal", F.concat_ws(
+        "", F.lit('"'), "datatype", F.lit("@"), F.lower("lang"))).otherwise("")
+    kinds = [(literal if col == "o" else F.lit("")).alias(f"{term[1:]} kind") for term, col in first_col.items()]
+    return df.select(*[F.col(col).alias(term[1:]) for term, col in first_col.items()], *kinds)
 
 
 def match_patterns(graph: DataFrame, patterns: Sequence[tuple[str, str, str]],
@@ -435,7 +470,7 @@ def match_patterns(graph: DataFrame, patterns: Sequence[tuple[str, str, str]],
     """
     out = None
     for i, (s, p, o) in enumerate([*patterns, *optional]):
-        b = match_pattern(graph, s, p, o)
+        b = _bindings(graph, s, p, o)
         if out is None:
             out = b
             continue
@@ -446,6 +481,30 @@ def match_patterns(graph: DataFrame, patterns: Sequence[tuple[str, str, str]],
     return out.select(*select).distinct()
 
 
+def match_star(graph: DataFrame, required: dict[str, str], optional: dict[str, str] | None = None,
+               subject: str = "r") -> DataFrame:
+    """Subjects that have all ``required`` properties, in one grouped pass over the graph.
+
+    Each property has a constant object (as in ``match_pattern``) or a ``?name`` that
+    binds the object's text.  A subject with several objects gives a row for each
+    combination; a variable of an ``optional`` property is NULL where that is missing.
+    """
+    wanted = {**required, **(optional or {})}
+    found = []
+    for i, (p, o) in enumerate(wanted.items()):
+        here = F.col("p") == p
+        found.append((F.collect_set(F.when(here, F.col("o"))) if is_var(o)
+                      else F.max(here & is_object(o))).alias(f"_{i}"))
+    stars = graph.filter(F.col("p").isin(*wanted)).groupBy(F.col("s").alias(subject)).agg(*found)
+    for i, (p, o) in enumerate(wanted.items()):
+        if not is_var(o):
+            stars = stars.filter(F.col(f"_{i}"))
+        else:
+            explode = F.explode if p in required else F.explode_outer
+            stars = stars.select("*", explode(f"_{i}").alias(o[1:]))
+    return stars.select(subject, *[o[1:] for o in wanted.values() if is_var(o)])
+
+
 # ------------------------------------------------------------------ tables as triples
 
 _XSD_BY_TYPE = {
@@ -477,7 +536,8 @@ def table_to_triples(df: DataFrame, id_col: str, base: str, class_name: str) ->
         cells.append(F.when(F.col(f.name).isNotNull(), F.struct(
             F.lit(base + f.name).alias("p"), _literal_text(F.col(f.name), tname).alias("o"),
             F.lit("literal").alias("o_kind"), F.lit(XSD + xsd).alias("datatype"))))
-    return df.select(subject.alias("s"), F.inline(F.array_compact(F.array(*cells))))
+    return df.select(subject.alias("s"), F.inline(F.array_compact(F.array(*cells))),
+                     F.lit(None).cast("string").alias("lang"))
 
 
 def match_union(graph: DataFrame, alternatives: Sequence[Sequence[tuple[str, str, str]]],
@@ -492,7 +552,7 @@ def match_union(graph: DataFrame, alternatives: Sequence[Sequence[tuple[str, str
     for alt in alternatives:
         b = None
         for s, p, o in alt:
-            m = match_pattern(graph, s, p, o)
+            m = _bindings(graph, s, p, o)
             b = m if b is None else b.join(m, [c for c in m.columns if c in b.columns])
         branches.append(b)
     cols = sorted(set(branches[0].columns))
@@ -500,7 +560,7 @@ def match_union(graph: DataFrame, alternatives: Sequence[Sequence[tuple[str, str
     for b in branches[1:]:
         out = out.unionByName(b.select(*cols))
     for s, p, o in patterns:
-        m = match_pattern(graph, s, p, o)
+        m = _bindings(graph, s, p, o)
         shared = [c for c in m.columns if c in out.columns]
         if not shared:
             raise ValueError(f"pattern {(s, p, o)} shares no variable with earlier patterns")

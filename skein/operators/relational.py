@@ -55,6 +55,21 @@ def dense_index(df: DataFrame, order: str, group: Sequence[str] = (),
             .drop("_block", "_offset"))
 
 
+def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank") -> DataFrame:
+    """The 1-based position of each row in the order of the columns ``order``.
+
+    Rows are dealt out by ranges of those columns and stored; each range is then
+    ranked by itself, after the sum of the rows in the ranges before it.
+    """
+    dealt = cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (dealt.withColumn("_inside", inside).join(offsets, "_range")
+            .withColumn(rank_col, F.col("_offset") + F.col("_inside")).drop("_range", "_inside", "_offset"))
+
+
 def equal_width_histogram(df: DataFrame, col: str, buckets: int = 5,
                           count_col: str = "events") -> DataFrame:
     """Equal-width buckets from the minimum to the maximum of ``col``.

@@ -12,11 +12,11 @@ The ``*_SQL`` constants state the same results in plain SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.operators import relational as R
-from skein.session import work_path
+from skein.session import cut_lineage, work_path
 from skein.sources.events import (
     DECIMAL_FIELDS,
     DIGITS_OR_ZERO_FIELDS,
@@ -27,6 +27,7 @@ from skein.sources.events import (
     events_from_lines,
     parse_event_lines,
 )
+from skein.sources.keyed import stored_versions
 from skein.sources.tables import read_table, spread, write_table, write_text
 
 HALF_YEAR_CUT = 20250630
@@ -99,31 +100,40 @@ def merge_event_versions(current: DataFrame | None, batch: DataFrame) -> DataFra
                       F.col("versions").cast("bigint"))
 
 
-def upsert_news_events(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Merge the export files, in file order, into a keyed events table.
+def merge_event_files(spark: SparkSession, table_dir: str, events: DataFrame) -> DataFrame:
+    """Merge parsed events into the keyed table at ``table_dir`` and return the table.
 
-    Files are merged in ``batches`` consecutive groups; each merge writes a
-    new version of the table in the shared folder, and a log of merged files
-    makes re-merging a file a no-op.
+    The table keeps a log of the files that it has taken in; files in it are left out, so
+    merging a file again changes nothing, in this session or a later one.  Each merge
+    writes a new version, which counts once its log is complete.
     """
+    versions = stored_versions(spark, f"{table_dir}/files")
+    current = merged = None
+    if versions:
+        current = spark.read.parquet(f"{table_dir}/events/{versions[-1]}")
+        merged = spark.read.parquet(f"{table_dir}/files/{versions[-1]}")
+        events = events.join(merged, "source_file", "left_anti")
+    files = cut_lineage(events.select("source_file").distinct())
+    if versions and files.isEmpty():
+        return current
+    version = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+    write_table(merge_event_versions(current, events), f"{table_dir}/events/{version}")
+    write_table(files if merged is None else files.unionByName(merged), f"{table_dir}/files/{version}")
+    return spark.read.parquet(f"{table_dir}/events/{version}")
+
+
+def upsert_news_events(spark: SparkSession, data_dir: str, batches: int = 2,
+                       table_dir: str | None = None) -> DataFrame:
+    """Merge the export files, in file order and in ``batches`` groups, into the keyed
+    events table at ``table_dir`` (a new one if none is given)."""
     events = load_events(spark, data_dir)
-    files = [r[0] for r in events.select("source_file").distinct().orderBy("source_file")
-             .collect()]
-    out = work_path(spark, "events_table")
-    size = max(1, -(-len(files) // max(1, batches)))
-    current, merged = None, set()
-    for i in range(0, len(files), size):
-        todo = [f for f in files[i:i + size] if f not in merged]
-        if not todo:
-            continue
-        batch = events.filter(F.col("source_file").isin(todo))
-        path = f"{out}/v{i // size:05d}"
-        write_table(merge_event_versions(current, batch), path)
-        current = spark.read.parquet(path)
-        merged.update(todo)
-    if current is None:
-        return merge_event_versions(None, events.limit(0))
-    return current
+    table_dir = table_dir or work_path(spark, "events_table")
+    groups = cut_lineage(events.select("source_file").distinct().withColumn(
+        "_group", F.ntile(batches).over(Window.orderBy("source_file"))))
+    for i in range(1, batches + 1):
+        group = groups.filter(F.col("_group") == i).select("source_file")
+        table = merge_event_files(spark, table_dir, events.join(group, "source_file", "left_semi"))
+    return table
 
 
 # ---------------------------------------------------------------- exports
@@ -304,6 +314,15 @@ def event_join_variants(spark: SparkSession, data_dir: str) -> DataFrame:
                            {"source_file": "right_file", "line_no": "right_line"})
 
 
+def rank_events_by_goldstein(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events in order of their Goldstein scale, then file and line, with their rank."""
+    events = load_events(spark, data_dir).select("source_file", "line_no", "global_event_id", "goldstein_scale")
+    # 0.0 is added to make -0.0 equal to 0.0.
+    ranked = R.global_rank(events.withColumn("_scale", F.col("goldstein_scale") + F.lit(0.0)),
+                           ["_scale", "source_file", "line_no"])
+    return ranked.select("source_file", "line_no", "rank", "global_event_id", "goldstein_scale")
+
+
 def event_global_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0-based position of every event in (file, line) order.
 
@@ -399,7 +418,7 @@ def _news_events_sql() -> str:
     def fld(i: int) -> str:
         return f"f[{i + 1}]"
 
-    int_re, dec_re, dig_re = "'[+-]?[0-9]+'", r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'", "'[0-9]+'"
+    int_re, dec_re, dig_re = "'[+-]?[0-9]+'", r"' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *'", "'[0-9]+'"
     checks, cols = ["len(f) = 58"], []
     for i, name in enumerate(EVENT_FIELDS):
         x = fld(i)
@@ -434,6 +453,10 @@ def _with_events(body: str) -> str:
 
 INGEST_NEWS_EVENTS_SQL = _with_events(f"SELECT {', '.join(EVENT_COLUMNS)} FROM news_events")
 
+RANK_EVENTS_BY_GOLDSTEIN_SQL = _with_events(
+    "SELECT source_file, line_no, row_number() OVER (ORDER BY goldstein_scale + 0.0, source_file, line_no) AS rank, "
+    "global_event_id, goldstein_scale FROM news_events")
+
 EVENT_ACTOR_COUNTS_SQL = _with_events(
     "SELECT actor1_code, count(*) AS events FROM news_events GROUP BY actor1_code")
 

@@ -7,6 +7,7 @@ shared folder; the fourteen university queries read that stored table.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from skein.operators import graph as G
-from skein.session import input_tag, shared_dir, work_path
+from skein.session import cut_lineage, input_tag, shared_dir, work_path
 from skein.sources.ntriples import load_ntriples as parse_graph
 from skein.sources.ntriples import ntriples_lines, turtle_blocks
+from skein.sources.rdfxml import rdfxml_statements, read_rdfxml, write_rdfxml
 from skein.sources.tables import read_table, spread, write_table, write_text
+from skein.sources.turtle import load_turtle as read_statements
+from skein.sources.turtle import parse_turtle
 
 UB = "http://onto.example.org/univ-bench#"
 ORDERS_BASE = "http://data.example.org/orders/"
-RDF_FORMATS = ("ntriples", "turtle")
+SCM = "http://scm.example.org/"
+RDF_FORMATS = ("ntriples", "turtle", "rdfxml")
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def load_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_graph(triples: DataFrame, fmt: str, path: str) -> DataFrame:
-    """Write a graph as N-Triples or Turtle text; other names are rejected."""
+    """Write a graph as N-Triples, Turtle or RDF/XML text; other names are rejected."""
     if fmt == "ntriples":
         out = ntriples_lines(triples)
         write_text(out, "line", path)
@@ -50,6 +55,10 @@ def export_graph(triples: DataFrame, fmt: str, path: str) -> DataFrame:
         out = turtle_blocks(triples)
         write_text(out, "block", path)
         return out
+    if fmt == "rdfxml":
+        out = rdfxml_statements(triples)
+        write_rdfxml(out, path)
+        return out
     raise ValueError(f"unknown RDF format {fmt!r}; expected one of {RDF_FORMATS}")
 
 
@@ -63,6 +72,25 @@ def export_turtle(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_graph(load_graph(spark, data_dir), "turtle", work_path(spark, "graph_ttl"))
 
 
+def export_rdfxml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded graph written as RDF/XML files and read back from them; triples that
+    RDF/XML can't hold are quarantined beside the files with the reason."""
+    out = work_path(spark, "graph_xml")
+    statements = export_graph(cut_lineage(load_graph(spark, data_dir)), "rdfxml", f"{out}/files")
+    write_table(statements.filter("reason IS NOT NULL").drop("element"), f"{out}/rejects")
+    return read_rdfxml(spark, f"{out}/files")
+
+
+def store_turtle(lines: DataFrame) -> DataFrame:
+    """Load Turtle documents (``file_name``, ``line_no``, ``line``) into a triples table
+    and a quarantine of damaged statements; returns the stored triples."""
+    triples, rejects = read_statements(cut_lineage(parse_turtle(lines)))
+    out = work_path(lines.sparkSession, "turtle")
+    write_table(triples, f"{out}/triples")
+    write_table(rejects, f"{out}/rejects")
+    return lines.sparkSession.read.parquet(f"{out}/triples")
+
+
 def describe_graph_subject(spark: SparkSession, data_dir: str,
                            subject: str = "http://u0.example.org/dept0") -> DataFrame:
     """Every stated (p, o) of one subject, without inference."""
@@ -280,6 +308,32 @@ def entailed_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("_stated").isNotNull()).alias("stated")))
 
 
+def supply_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five questions to the supply-chain graph, as (``query``, ``x``): customers; those of
+    whose locations one ships to an invalid address; those that are marked invalid
+    themselves; employees; persons.
+
+    Only stated triples count, and the status is the plain text ``false``."""
+    graph = cut_lineage(parse_graph(spread(read_table(spark, data_dir, "supply_chain_lines")))[0])
+
+    def a(kind: str) -> tuple[str, str, str]:
+        return ("?x", G.RDF_TYPE, SCM + kind)
+
+    invalid = SCM + "hasShippingValidityStatus"
+    questions = {
+        "customers": [a("Customer")],
+        "invalid_shipping_by_path": [("?s", invalid, '"false"'), ("?l", SCM + "hasShipping", "?s"),
+                                     ("?b", SCM + "hasLocation", "?l"), ("?x", SCM + "hasBusinessUnit", "?b"),
+                                     a("Customer")],
+        "invalid_shipping_by_property": [("?x", invalid, '"false"'), a("Customer")],
+        "employees": [a("Employee")],
+        "persons": [a("Person")],
+    }
+    found = [G.match_patterns(graph, patterns, ["x"]).select(F.lit(name).alias("query"), "x")
+             for name, patterns in questions.items()]
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 # ------------------------------------------------------------------ tables as triples
 
 def orders_to_triples(spark: SparkSession, data_dir: str, base: str = ORDERS_BASE) -> DataFrame:
@@ -293,20 +347,17 @@ def purchase_order_lookup(spark: SparkSession, data_dir: str,
                           base: str = "http://data.example.org/purchase_orders/") -> DataFrame:
     """Urgent orders of machinery customers, answered over row triples.
 
-    Orders joined to their customers become row triples; a four-pattern star
-    on the row subject (order key, total price, segment, priority) answers the
-    question, and the bindings are cast back to their column types.  The
-    price pattern is optional, so an order with no price keeps a NULL.
+    Orders joined to their customers become row triples; a star of four
+    patterns on the row subject (order key, total price, segment, priority)
+    answers the question in one grouped pass, and the bindings are cast back to
+    their column types.  An order with no price keeps a NULL.
     """
     orders = read_table(spark, data_dir, "orders")
     customer = read_table(spark, data_dir, "customer")
     rows = orders.join(customer, orders.o_custkey == customer.c_custkey)
     triples = G.table_to_triples(rows, "o_orderkey", base, "PurchaseOrder")
-    found = G.match_patterns(triples, [
-        ("?r", base + "c_mktsegment", "MACHINERY"),
-        ("?r", base + "o_orderpriority", "1-URGENT"),
-        ("?r", base + "o_orderkey", "?k")], ["r", "k", "t"],
-        optional=[("?r", base + "o_totalprice", "?t")])
+    found = G.match_star(triples, {base + "c_mktsegment": '"MACHINERY"', base + "o_orderpriority": '"1-URGENT"',
+                                   base + "o_orderkey": "?k"}, {base + "o_totalprice": "?t"})
     return found.select(F.col("k").cast("bigint").alias("o_orderkey"),
                         F.col("t").cast("double").alias("o_totalprice"))
 

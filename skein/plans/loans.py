@@ -4,13 +4,14 @@ three tuned classifiers, saved-model scoring and models as tables."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.scalar import line_unit
 from skein.operators import loans as L
 from skein.session import input_tag, shared_dir, work_path
-from skein.sources.tables import read_table, write_csv, write_table
+from skein.sources.tables import path_exists, read_table, write_csv, write_table
 
 MODEL_NAMES = ("logistic", "svm", "tree")
 GRIDS = {
@@ -194,11 +195,9 @@ def loan_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved_model(spark: SparkSession, data_dir: str, name: str):
     from pyspark.ml import PipelineModel
     path = f"{_model_dir(spark, data_dir)}/{name}"
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         loan_default_models(spark, data_dir)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def score_saved_loan_model(spark: SparkSession, data_dir: str,
@@ -254,6 +253,76 @@ def loan_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
                             spark.read.parquet(f"{out}/model"))
 
 
+NODE_COLUMNS = "node_id int, feature string, threshold double, left_id int, right_id int, prediction double"
+
+
+def export_tree_nodes(model) -> list[tuple]:
+    """A fitted tree pipeline as rows of ``NODE_COLUMNS``, from the root down.
+
+    A row goes left if its feature is at most the threshold; leaves have a prediction."""
+    rows, ahead = [], [model.stages[-1]._call_java("rootNode")]
+    for node_id, node in enumerate(ahead):
+        if node.subtreeDepth():
+            split = node.split()
+            rows.append((node_id, L.FEATURES[split.featureIndex()], split.threshold(), len(ahead), len(ahead) + 1, None))
+            ahead += [node.leftChild(), node.rightChild()]
+        else:
+            rows.append((node_id, None, None, None, None, node.prediction()))
+    return rows
+
+
+def score_with_nodes(encoded: DataFrame, table: DataFrame) -> DataFrame:
+    """``id``, ``label``, the ``leaf`` that each row reaches and its ``prediction``.
+
+    The tree is read once and sent to the tasks, where all rows of a batch go down one
+    level at a time."""
+    nodes = table.orderBy("node_id").toPandas()
+    column = np.array([L.FEATURES.index(x) if isinstance(x, str) else -1 for x in nodes["feature"]])
+    threshold, left, right, prediction = (nodes[x].to_numpy("float64") for x in (
+        "threshold", "left_id", "right_id", "prediction"))
+
+    def walk(batches):
+        for rows in batches:
+            values = rows[L.FEATURES].to_numpy("float64")
+            at = np.zeros(len(rows), np.int64)
+            while len(inner := np.flatnonzero(column[at] >= 0)):
+                node = at[inner]
+                goes_left = values[inner, column[node]] <= threshold[node]
+                at[inner] = np.where(goes_left, left[node], right[node])
+            yield rows[["id", "label"]].assign(leaf=at, prediction=prediction[at])
+
+    return encoded.select("id", "label", *L.FEATURES).mapInPandas(
+        walk, "id bigint, label double, leaf int, prediction double")
+
+
+def loan_model_table_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the tuned decision tree as a table of nodes, score every complete cleaned
+    loan from that table, and count the loans that reach each node.
+
+    The node table, the predictions and the number of rows left out are stored."""
+    out = work_path(spark, "loan_model_tree")
+    write_table(spark.createDataFrame(export_tree_nodes(_saved_model(spark, data_dir, "tree")), NODE_COLUMNS),
+                f"{out}/model")
+    nodes = spark.read.parquet(f"{out}/model")
+    encoded = clean_loans(spark, data_dir)
+    write_table(score_with_nodes(L.complete_rows(encoded), nodes), f"{out}/predictions")
+    scored = spark.read.parquet(f"{out}/predictions")
+    spark.createDataFrame([(encoded.count() - scored.count(),)], "left_out long").write.json(f"{out}/left_out")
+
+    tree = nodes.collect()
+    above = {child: r["node_id"] for r in tree for child in (r["left_id"], r["right_id"])}
+    ways = []
+    for node in (r["node_id"] for r in tree if r["feature"] is None):
+        leaf = node
+        while node is not None:
+            ways.append((leaf, node))
+            node = above.get(node)
+    leaves = scored.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("good"))
+    counts = (leaves.join(spark.createDataFrame(ways, "leaf int, node_id int"), "leaf").groupBy("node_id")
+              .agg(F.sum("n").alias("loans"), F.sum("good").alias("good_loans")))
+    return nodes.join(counts, "node_id", "left").na.fill(0, ["loans", "good_loans"])
+
+
 # ------------------------------------------------------------------ checking SQL
 
 _INT = "'[+-]?[0-9]+'"

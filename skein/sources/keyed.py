@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+def stored_versions(spark: SparkSession, table_dir: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,7 +30,7 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = _versions(spark, table_dir)
+    versions = stored_versions(spark, table_dir)
     return spark.read.parquet(f"{table_dir}/{versions[-1]}") if versions else None
 
 
@@ -39,7 +39,7 @@ def upsert(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[
     """Insert ``rows`` into the keyed table at ``table_dir``, replacing rows
     with the same key whatever their stamp; among new rows with one key the
     greatest ``stamp`` wins.  Returns the new version."""
-    versions = _versions(spark, table_dir)
+    versions = stored_versions(spark, table_dir)
     new = rows.withColumn("_new", F.lit(1))
     if versions:
         old = spark.read.parquet(f"{table_dir}/{versions[-1]}").withColumn("_new", F.lit(0))

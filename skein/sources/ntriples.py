@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skein.sources.turtle import load_turtle, parse_turtle
+
 TRIPLE_COLUMNS = ["s", "p", "o", "o_kind", "datatype", "lang"]
 
 _IRI = r"<([^<>\"{}|^`\\\s]*)>"
@@ -158,111 +160,12 @@ def convert_rdf(spark, src: str, in_format: str, out_format: str, dst: str,
     return out
 
 
-# ------------------------------------------------------------------ flat Turtle
-
-_TTL_TOKEN = (r"<[^<>\"{}|^`\\\s]*>"
-              r"|\"(?:[^\"\\\n\r]++|\\.)*+\"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^(?:<[^>\s]*>"
-              r"|[A-Za-z][\w-]*:[\w-]*))?"
-              r"|_:[A-Za-z0-9_][A-Za-z0-9_\-]*"
-              r"|[A-Za-z][\w-]*:(?:[\w-]|\.(?=[\w-]))*"
-              r"|:(?:[\w-]|\.(?=[\w-]))*"
-              r"|[+-]?[0-9]+(?:\.[0-9]+)?"
-              r"|\btrue\b|\bfalse\b|\ba\b|[;,.]")
-_XSD = "http://www.w3.org/2001/XMLSchema#"
-
-
-def read_turtle_flat(spark, paths, block_lines: int = 1 << 16) -> DataFrame:
-    """Load flat Turtle files: prefixes, ``a``, ``;`` and ``,`` lists, typed
-    and tagged literals, bare numbers and booleans, one statement ending
-    with '.' at the end of a line.
-
-    Lines keep their file order; a statement id is the number of statement
-    ends before a line, counted per block of lines and turned into offsets,
-    so no task holds a whole file.  Each statement's tokens are walked by an
-    ``aggregate`` that tracks subject and predicate.  Returns triples with
-    blank nodes scoped by file; prefixed names resolve against the file's
-    ``@prefix`` / ``PREFIX`` lines.
-    """
-    from skein.operators.relational import dense_index
-    raw = spark.read.text(list(paths) if not isinstance(paths, str) else paths).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"),
-        F.monotonically_increasing_id().alias("seq"))
-    text = F.trim(F.col("text"), F.lit(" \t\r"))
-    lines = raw.filter((text != "") & ~text.startswith("#")).withColumn("text", text)
-    lines = dense_index(lines, "seq", ["file"], "ln", block_lines)
-    ends = lines.withColumn("_end", F.col("text").endswith(".").cast("int"))
-    # Statement id of a line = statement ends on earlier lines of its file.
-    blocked = ends.withColumn("_blk", F.floor(F.col("ln") / block_lines))
-    per_block = blocked.groupBy("file", "_blk").agg(F.sum("_end").alias("_e"))
-    from pyspark.sql import Window
-    w_off = Window.partitionBy("file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offs = per_block.select("file", "_blk", F.coalesce(F.sum("_e").over(w_off), F.lit(0))
-                            .alias("_off"))
-    w_in = Window.partitionBy("file", "_blk").orderBy("ln").rowsBetween(
-        Window.unboundedPreceding, -1)
-    stmt_lines = blocked.join(offs, ["file", "_blk"]).withColumn(
-        "stmt", F.col("_off") + F.coalesce(F.sum("_end").over(w_in), F.lit(0)))
-    stmts = stmt_lines.groupBy("file", "stmt").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("ln", "text"))), lambda t: t["text"]), " ")
-        .alias("body"))
-    is_prefix = F.lower(F.col("body")).rlike(r"^@?prefix\s")
-    prefixes = stmts.filter(is_prefix).select(
-        "file", F.regexp_extract("body", r"(?i)^@?prefix\s+([A-Za-z][\w-]*)?:", 1).alias("pfx"),
-        F.regexp_extract("body", r"<([^>]*)>", 1).alias("ns"))
-    pmaps = prefixes.groupBy("file").agg(F.map_from_entries(F.collect_list(
-        F.struct("pfx", "ns"))).alias("_pm"))
-    toks = stmts.filter(~is_prefix).select(
-        "file", "stmt", F.regexp_extract_all("body", F.lit(_TTL_TOKEN), 0).alias("toks"))
-    empty = F.array().cast("array<struct<s:string,p:string,o:string>>")
-    init = F.struct(F.lit(0).alias("st"), F.lit(None).cast("string").alias("s"),
-                    F.lit(None).cast("string").alias("p"), empty.alias("out"))
-
-    def step(acc, t):
-        st, s, p, out = acc["st"], acc["s"], acc["p"], acc["out"]
-        punct = t.isin(";", ",", ".")
-        new_st = (F.when(st == 0, 1).when(st == 1, 2).when(st == 2, 3)
-                  .when(t == ";", 1).when(t == ",", 2).otherwise(0))
-        new_s = F.when(st == 0, t).otherwise(s)
-        new_p = F.when(st == 1, t).otherwise(p)
-        emit = (st == 2) & ~punct
-        new_out = F.when(emit, F.concat(out, F.array(F.struct(s.alias("s"), p.alias("p"),
-                                                               t.alias("o"))))).otherwise(out)
-        return F.struct(new_st.alias("st"), new_s.alias("s"), new_p.alias("p"),
-                        new_out.alias("out"))
-
-    walked = toks.select("file", F.explode(F.aggregate("toks", init, step)["out"]).alias("t"))
-    with_pm = walked.join(F.broadcast(pmaps) if pmaps.count() <= 100_000 else pmaps,
-                          "file", "left")
-    scope = F.concat(F.lit("_:"), F.col("file"), F.lit("/"))
-
-    def resource(tok):
-        pfx = F.regexp_extract(tok, r"^([A-Za-z][\w-]*)?:", 1)
-        local = F.regexp_extract(tok, r"^[A-Za-z]?[\w-]*:(.*)$", 1)
-        return (F.when(tok == "a", F.lit(RDF_TYPE_IRI))
-                .when(tok.startswith("<"), F.regexp_extract(tok, r"^<(.*)>$", 1))
-                .when(tok.startswith("_:"), F.concat(scope, F.substr(tok, F.lit(3))))
-                .otherwise(F.concat(F.element_at(F.col("_pm"), pfx), local)))
-
-    s_tok, p_tok, o_tok = F.col("t.s"), F.col("t.p"), F.col("t.o")
-    lit = o_tok.startswith('"')
-    body = F.regexp_extract(o_tok, r'^"((?:[^"\\]++|\\.)*+)"', 1)
-    lang = F.regexp_extract(o_tok, r'"@([A-Za-z]+(?:-[A-Za-z0-9]+)*)$', 1)
-    dt_tok = F.regexp_extract(o_tok, r'"\^\^(.*)$', 1)
-    number = o_tok.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
-    boolean = o_tok.isin("true", "false")
-    o_kind = (F.when(lit | number | boolean, F.lit("literal"))
-              .when(o_tok.startswith("_:"), F.lit("bnode")).otherwise(F.lit("iri")))
-    datatype = (F.when(lit & (dt_tok != ""), resource(dt_tok))
-                .when(number & o_tok.contains("."), F.lit(_XSD + "decimal"))
-                .when(number, F.lit(_XSD + "integer"))
-                .when(boolean, F.lit(_XSD + "boolean")))
-    obj = F.when(lit, decode_literal(body)).when(number | boolean, o_tok).otherwise(resource(o_tok))
-    return with_pm.select(resource(s_tok).alias("s"), resource(p_tok).alias("p"), obj.alias("o"),
-                          o_kind.alias("o_kind"), datatype.alias("datatype"),
-                          F.when(lit & (lang != ""), lang).alias("lang")).distinct()
-
-
-RDF_TYPE_IRI = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+def read_turtle_flat(spark, paths) -> DataFrame:
+    """The triples of Turtle files; damaged statements are skipped."""
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"),
+                                          F.monotonically_increasing_id().alias("line_no"),
+                                          F.col("value").alias("line"))
+    return load_turtle(parse_turtle(lines))[0]
 
 
 # ------------------------------------------------------------------ flat RDF/XML

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skein.session import cut_lineage
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet and return the path."""
@@ -23,10 +31,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write CSV with a header; ``single_file`` funnels rows into one file.
 
-    One file means one writing task, so use it only for outputs whose size is
-    bounded by the request (a forecast file, a prediction list).
+    The rows are stored first, so that one task writes them but doesn't compute
+    them.  Use it only for outputs whose size is bounded by the request (a
+    forecast file, a prediction list).
     """
-    out = df.coalesce(1) if single_file else df
+    out = cut_lineage(df).coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(path)
     return path
 

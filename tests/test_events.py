@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skein.plans import events as E
+from skein.session import work_path
 from skein.sources.events import events_from_lines, rejected_lines
 from tests.oracle import assert_same
 
 CASES = [
     (E.ingest_news_events, E.INGEST_NEWS_EVENTS_SQL),
+    (E.rank_events_by_goldstein, E.RANK_EVENTS_BY_GOLDSTEIN_SQL),
     (E.event_actor_counts, E.EVENT_ACTOR_COUNTS_SQL),
     (E.duplicate_event_lines, E.DUPLICATE_EVENT_LINES_SQL),
     (E.event_totals, E.EVENT_TOTALS_SQL),
@@ -116,3 +118,18 @@ def test_random_split_is_exhaustive_and_disjoint(spark, sf001):
 def test_daily_rollup(spark, request, folder):
     d = request.getfixturevalue(folder)
     assert_same(E.events_per_day_quad_class(spark, d), E.EVENTS_PER_DAY_QUAD_CLASS_SQL, d)
+
+
+def test_decimals_may_have_exponents_and_outer_spaces(spark):
+    rows = [("f", 1, _line(f30=" -8.1e-05 ", f34="+2E1", f39=" 1.5")), ("f", 2, _line(f30="1 5")),
+            ("f", 3, _line(f30="1e")), ("f", 4, _line(f34="NaN"))]
+    found = events_from_lines(_lines(spark, rows)).select("line_no", "goldstein_scale", "avg_tone", "actor1_geo_lat")
+    assert [tuple(r) for r in found.collect()] == [(1, -8.1e-05, 20.0, 1.5)]
+
+
+def test_merging_files_again_changes_nothing(spark, sf001):
+    table = work_path(spark, "events")
+    first = sorted(map(str, E.upsert_news_events(spark, sf001, table_dir=table).collect()))
+    # The second call knows the merged files from the stored log alone.
+    again = E.upsert_news_events(spark, sf001, batches=3, table_dir=table)
+    assert sorted(map(str, again.collect())) == first

@@ -351,3 +351,52 @@ def test_entailed_class_counts(spark, sf001, small_graph):
             want[o][1] += int((s, p, o, k, None, None) in stated)
     got = {r.cls: [r.instances, r.stated] for r in GP.entailed_class_counts(spark, sf001).collect()}
     assert got == want
+
+
+def _graph(spark, rows):
+    return spark.createDataFrame([(*r, None, None) if len(r) == 4 else r for r in rows],
+                                 "s string, p string, o string, o_kind string, datatype string, lang string")
+
+
+def test_literals_never_match_resources_of_the_same_text(spark):
+    g = _graph(spark, [("http://x/a", "p", "http://x/b", "literal"), ("http://x/c", "p", "http://x/b", "iri"),
+                       ("http://x/b", "q", "v", "literal"), ("http://x/d", "p", "v", "literal", None, "en"),
+                       ("http://x/e", "p", "v", "literal", G.XSD + "string", None)])
+    assert [r.s for r in G.match_pattern(g, "?s", "p", "http://x/b").collect()] == ["http://x/c"]
+    assert [r.s for r in G.match_pattern(g, "?s", "p", '"v"').collect()] == ["http://x/e"]
+    joined = G.match_patterns(g, [("?x", "p", "?y"), ("?y", "q", "?z")], ["x", "z"])
+    assert [tuple(r) for r in joined.collect()] == [("http://x/c", "v")]
+
+
+def test_star_gives_each_combination_of_objects(spark):
+    g = _graph(spark, [("a", "kind", "k", "literal"), ("a", "n", "1", "literal"), ("a", "n", "2", "literal"),
+                       ("b", "kind", "k", "literal"), ("b", "n", "3", "literal"), ("b", "m", "4", "literal"),
+                       ("c", "kind", "other", "literal"), ("c", "n", "5", "literal"), ("d", "kind", "k", "literal")])
+    found = G.match_star(g, {"kind": '"k"', "n": "?n"}, {"m": "?m"})
+    assert {tuple(r) for r in found.collect()} == {("a", "1", None), ("a", "2", None), ("b", "3", "4")}
+
+
+def test_derived_schema_statements_take_effect(spark):
+    """A property below rdfs:subClassOf states a class hierarchy that types must follow."""
+    g = _graph(spark, [("within", G.SUBPROPERTY, G.SUBCLASS, "iri"), ("Dog", "within", "Animal", "iri"),
+                       ("rex", G.RDF_TYPE, "Dog", "iri")])
+    closed = G.entail(g)
+    assert closed.filter("s = 'rex' AND o = 'Animal'").count() == 1
+    assert G.minus(G.entail(closed), closed).count() == 0
+
+
+def test_supply_chain_questions(spark, tmp_path):
+    n, kind = "<http://scm.example.org/%s>", "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
+    facts = [("C1", None, "Customer"), ("C1", "hasBusinessUnit", "B1"), ("B1", "hasLocation", "L1"),
+             ("L1", "hasShipping", "A1"), ("A1", "hasShippingValidityStatus", '"false"'),
+             ("C2", None, "Customer"), ("C2", "hasShippingValidityStatus", '"false"'),
+             ("C2", "hasBusinessUnit", "B2"), ("B2", "hasLocation", "L2"), ("L2", "hasShipping", "A2"),
+             ("A2", "hasShippingValidityStatus", '"false"@en'), ("E1", None, "Employee"), ("P1", None, "Person"),
+             ("C3", "hasBusinessUnit", "B1")]
+    lines = [("f", i, f"{n % s} {n % p if p else kind} {o if o[0] == '\"' else n % o} .")
+             for i, (s, p, o) in enumerate(facts)]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(
+        f"{tmp_path}/supply_chain_lines.parquet")
+    found = {(r.query, r.x.rsplit("/", 1)[1]) for r in GP.supply_chain_audit(spark, str(tmp_path)).collect()}
+    assert found == {("customers", "C1"), ("customers", "C2"), ("invalid_shipping_by_path", "C1"),
+                     ("invalid_shipping_by_property", "C2"), ("employees", "E1"), ("persons", "P1")}

@@ -88,3 +88,15 @@ def test_tuning_grid(spark, sf001):
     for m in LP.MODEL_NAMES:
         assert sum(r.chosen for r in rows if r.model == m) == 1
     assert all(0.0 <= r.mean_auc <= 1.0 for r in rows)
+
+
+def test_node_table_predicts_what_the_tree_predicts(spark, sf001):
+    complete = L.complete_rows(LP.clean_loans(spark, sf001))
+    model = LP._estimator("tree")[0].fit(complete)
+    nodes = spark.createDataFrame(LP.export_tree_nodes(model), LP.NODE_COLUMNS)
+    children = [c for r in nodes.collect() for c in (r.left_id, r.right_id) if c is not None]
+    assert sorted([0, *children]) == sorted(r.node_id for r in nodes.collect())
+    got = LP.score_with_nodes(complete, nodes).groupBy("id", "prediction").count()
+    want = model.transform(complete).groupBy("id", "prediction").count()
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    assert want.select("prediction").distinct().count() == 2
