@@ -125,7 +125,8 @@ def trees_needed(levels: int, similarity: float, loss: float) -> int:
 
 
 def _paths(trees: int, levels: int, similarity: float, seed: int):
-    """Rows (``rep``, ``signature``) to their nodes in trees that ``seed`` tells from others."""
+    """Rows (``rep``, ``component``, ``signature``) to their nodes in trees that ``seed``
+    tells from others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Deep trees make hundreds of rows of one, so few rows are taken at once.
         for batch in (x.slice(at, 1024) for x in batches for at in range(0, x.num_rows, 1024)):
@@ -135,8 +136,8 @@ def _paths(trees: int, levels: int, similarity: float, seed: int):
             node, row = _branch(np.repeat(roots, len(signature)), np.tile(np.arange(len(signature)), trees),
                                 signature, levels, similarity)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node.view(np.int64)), batch.column("rep").take(pa.array(row))],
-                ["node", "rep"])
+                [pa.array(node.view(np.int64)), *(batch.column(x).take(pa.array(row)) for x in ("rep", "component"))],
+                ["node", "rep", "component"])
     return run
 
 
@@ -235,7 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, loss: float = 1e-4, leve
         down = levels * (depth + 1)
         trees = trees_needed(down, similarity, loss / (deeper + 1))
         return cut_lineage(some.mapInArrow(_paths(trees, down, similarity, depth),
-                                           "node bigint, rep bigint"))
+                                           "node bigint, rep bigint, component bigint"))
 
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sets = cut_lineage(docs.mapInArrow(
@@ -245,7 +246,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, loss: float = 1e-4, leve
                           .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
     reps = classes.select("rep", "signature")
 
-    paths = paths_of(reps, 0)
+    paths = paths_of(reps.withColumn("component", F.col("rep")), 0).drop("component")
     meeting = (paths.groupBy("node").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n"))
                .filter("n > 1"))
     members = cut_lineage(paths.join(meeting, "node"))
@@ -261,15 +262,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, loss: float = 1e-4, leve
                         .mapInArrow(_confirm(percent), "a bigint, b bigint"))
     groups = components(links).withColumnRenamed("node", "rep")
 
-    def open_nodes(paths: DataFrame) -> DataFrame:
+    def open_nodes(known: DataFrame) -> DataFrame:
         """Members of nodes that hold more than one component."""
-        known = (paths.select("node", "rep").join(groups, "rep", "left")
-                 .withColumn("component", F.coalesce("component", "rep")))
         mixed = (known.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"),
                                            F.max("component").alias("hi")).filter("lo < hi"))
         return cut_lineage(known.join(mixed.select("node", "n"), "node"))
 
-    level = open_nodes(members)
+    level = open_nodes(members.select("node", "rep").join(groups, "rep", "left")
+                       .withColumn("component", F.coalesce("component", "rep")))
     for depth in range(deeper + 1):
         # A node of n members is compared as blocks i and j of about half the limit.
         blocks = F.ceil(F.col("n") / (node_limit // 2)).cast("int")
@@ -288,7 +288,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, loss: float = 1e-4, leve
         if depth == deeper or large.isEmpty():
             break
         # From the root again: below a node, a pair would get fewer chances to meet with each level.
-        level = open_nodes(paths_of(reps.join(large.select("rep").distinct(), "rep", "left_semi"), depth + 1))
+        level = open_nodes(paths_of(reps.join(large.select("rep", "component").distinct(), "rep"), depth + 1))
     groups = components(links).withColumnRenamed("node", "rep")
 
     grouped = classes.select(*same, "rep").join(groups, "rep", "left").select(
