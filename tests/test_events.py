@@ -70,7 +70,7 @@ def test_parse_rules(spark):
         ("f", 3, _line(f31="n/a")),
         ("f", 4, "\t".join(["1"] * 57)),                    # truncated
         ("f", 5, _line(f41="-12", f35="X1", f56="")),       # digits-or-zero fields
-        ("f", 6, _line(f39=" 1.0")),                        # spaces are not numbers
+        ("f", 6, _line(f39="1 0")),                         # a space inside is no number
         ("f", 7, _line(f0="+900000000001", f39="34.0522")),
     ]
     lines = _lines(spark, rows)

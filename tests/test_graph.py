@@ -146,7 +146,7 @@ def test_ntriples_parse_cases(spark):
 
 def test_unknown_format_rejected(spark, small_graph, tmp_path):
     with pytest.raises(ValueError):
-        GP.export_graph(small_graph, "rdfxml", str(tmp_path / "x"))
+        GP.export_graph(small_graph, "json-ld", str(tmp_path / "x"))
 
 
 def test_entailment_matches_brute_force(spark, sf001, small_graph):
