@@ -12,6 +12,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from skein.llm.textbytes import IS_SPACE, TO_LOWER, PrefixHash, Words, flat, ranges
 
@@ -39,16 +40,21 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class ChunkTokenizer:
-    """Ids of texts by the tokenizer file at ``path``, control strings in a text
-    being ordinary text.
+    """Ids of texts by the tokenizer file at ``path``.
+
+    Control strings in a text, such as ``<|endoftext|>``, give their own ids, as the
+    tokenizer has it; with ``plain_controls`` they are ordinary text.
 
     ``lower`` is for tokenizers that drop case and white space; otherwise the
     white space before a word belongs to the word's chunk."""
 
-    def __init__(self, path: str, lower: bool):
+    def __init__(self, path: str, lower: bool, plain_controls: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.controls = [] if plain_controls else [
+            x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        # Chunks hold no control strings, or none that count.
         self.tokenizer.encode_special_tokens = True
         self.lower = lower
         self.between = " \x01 " if lower else " \x01"
@@ -121,6 +127,24 @@ class ChunkTokenizer:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, and the ids before each text."""
+        whole = np.zeros(len(column), bool)
+        for control in self.controls:
+            whole |= pc.fill_null(pc.match_substring(column, control), False).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_chunks(column)
+        # Few texts have control strings; those are tokenized as they are.
+        self.tokenizer.encode_special_tokens = False
+        alone = self._each(column.filter(pa.array(whole)).to_pylist())
+        self.tokenizer.encode_special_tokens = True
+        ids, at = self._encode_chunks(pc.if_else(pa.array(whole), None, column))
+        rows = np.flatnonzero(whole)
+        parts = [ids[a:b] for a, b in zip(at[[0, *rows]], at[[*rows, len(column)]])]
+        size = np.diff(at)
+        size[rows] = [len(x) for x in alone]
+        return (np.concatenate([parts[0], *(x for pair in zip(alone, parts[1:]) for x in pair)]),
+                np.concatenate([[0], np.cumsum(size)]))
+
+    def _encode_chunks(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)

@@ -179,15 +179,20 @@ def test_removal_matches_every_window(docs, frequent, monkeypatch):
 
 @pytest.mark.parametrize("name,lower", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_chunked_ids_equal_the_tokenizers(name, lower):
-    coder, texts = tokens.ChunkTokenizer(tokens.tokenizer_path(name), lower), made_up_texts()
+    from tokenizers import Tokenizer
+    path, texts = tokens.tokenizer_path(name), made_up_texts()
+    texts += ["a <|endoftext|> b", "<|EndOfText|>", " x<|endoftext|><|startoftext|>", "<|endoftext|>"]
     # Made up for the test: white space, control characters and marks in any order.
     marks = ["a", "B", " ", "  ", "\n", "\x01", "\u3000", "\xa0", "'s", ",", ".", "7", "\xe9", "\u0301", "\x85", "\x00"]
     draw = random.Random(5)
     texts += ["".join(draw.choices(marks, k=draw.randrange(20))) for _ in range(5000)]
-    for _ in range(2):
+    for plain_controls in (False, False, True):
+        library = Tokenizer.from_file(path)
+        library.encode_special_tokens = plain_controls
+        coder = tokens.ChunkTokenizer(path, lower, plain_controls)
         ids, at = coder.encode(pa.array(texts, pa.string()))
         for i, text in enumerate(texts):
-            want = coder.tokenizer.encode(text or "", add_special_tokens=False).ids
+            want = library.encode(text or "", add_special_tokens=False).ids
             assert ids[at[i] : at[i + 1]].tolist() == want, text
 
 
