@@ -136,6 +136,29 @@ def upsert_news_events(spark: SparkSession, data_dir: str, batches: int = 2,
     return table
 
 
+def country_relations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each country acts towards each other one, month by month: events, conflicts and
+    the mean Goldstein scale, beside that of the calendar month before.
+
+    Each event counts once, in its newest version; events within a country or without
+    both country codes don't count."""
+    fields = ["date_added", "source_file", "line_no", "actor1_country_code", "actor2_country_code", "month_year",
+              "quad_class", "goldstein_scale"]
+    newest = (load_events(spark, data_dir).groupBy("global_event_id").agg(F.max(F.struct(*fields)).alias("_e"))
+              .select("_e.*").filter("actor1_country_code <> '' AND actor2_country_code <> '' "
+                                     "AND actor1_country_code <> actor2_country_code"))
+    mean = F.avg("goldstein_scale")
+    monthly = newest.groupBy(F.col("actor1_country_code").alias("source_country"),
+                             F.col("actor2_country_code").alias("target_country"),
+                             F.col("month_year").alias("month")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("quad_class").isin("3", "4")).alias("conflict_events"),
+        F.when(F.abs(mean) <= 1e-9, 0.0).otherwise(mean).alias("mean_goldstein"))
+    number = F.floor(F.col("month") / 100) * 12 + F.col("month") % 100
+    pair = Window.partitionBy("source_country", "target_country").orderBy("month")
+    before = F.when(F.lag(number).over(pair) == number - 1, F.lag("mean_goldstein").over(pair))
+    return monthly.withColumn("previous_mean_goldstein", before)
+
+
 # ---------------------------------------------------------------- exports
 
 def export_event_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +480,18 @@ RANK_EVENTS_BY_GOLDSTEIN_SQL = _with_events(
     "SELECT source_file, line_no, row_number() OVER (ORDER BY goldstein_scale + 0.0, source_file, line_no) AS rank, "
     "global_event_id, goldstein_scale FROM news_events")
 
+COUNTRY_RELATIONS_MONTHLY_SQL = _with_events(
+    "SELECT m.*, p.mean_goldstein AS previous_mean_goldstein FROM monthly m LEFT JOIN monthly p "
+    "ON p.source_country = m.source_country AND p.target_country = m.target_country "
+    "AND p.month = CASE WHEN m.month % 100 = 1 THEN m.month - 89 ELSE m.month - 1 END").replace(
+    " SELECT m.*", """, newest AS (SELECT * FROM news_events QUALIFY row_number() OVER (PARTITION BY global_event_id
+  ORDER BY date_added DESC, source_file DESC, line_no DESC) = 1),
+monthly AS (SELECT actor1_country_code AS source_country, actor2_country_code AS target_country, month_year AS month,
+  count(*) AS events, count(*) FILTER (WHERE quad_class IN ('3', '4')) AS conflict_events,
+  CASE WHEN abs(avg(goldstein_scale)) <= 1e-9 THEN 0.0 ELSE avg(goldstein_scale) END AS mean_goldstein
+  FROM newest WHERE actor1_country_code <> '' AND actor2_country_code <> ''
+  AND actor1_country_code <> actor2_country_code GROUP BY 1, 2, 3) SELECT m.*""")
+
 EVENT_ACTOR_COUNTS_SQL = _with_events(
     "SELECT actor1_code, count(*) AS events FROM news_events GROUP BY actor1_code")
 

@@ -5,14 +5,19 @@ three tuned classifiers, saved-model scoring and models as tables."""
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.scalar import line_unit
 from skein.operators import loans as L
-from skein.session import input_tag, shared_dir, work_path
+from skein.session import cut_lineage, input_tag, shared_dir, work_path
 from skein.sources.tables import path_exists, read_table, write_csv, write_table
 
+#: Encoded fields that only the course of a loan fills in.
+KNOWN_LATER = {"pymnt_plan_double", "out_prncp_double", "total_pymnt_double", "total_rec_prncp_double",
+               "total_rec_int_double", "total_rec_late_fee_double", "recoveries_double",
+               "collection_recovery_fee_double"}
 MODEL_NAMES = ("logistic", "svm", "tree")
 GRIDS = {
     "logistic": ("regParam", [0.1, 0.01]),
@@ -253,6 +258,37 @@ def loan_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
                             spark.read.parquet(f"{out}/model"))
 
 
+def loan_risk_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each loan of the newest year turns out good, by a model of all
+    earlier years that knows only what an application holds.
+
+    A field that is missing or can't be read counts as 0 and sets a flag of its own, so no
+    loan is left out.  The model and the area under the ROC curve are stored."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    loans = clean_loans(spark, data_dir)
+    known = [x for x in L.FEATURES if x not in KNOWN_LATER and x != "issue_dInt"]
+    # Incomes and balances spread over powers of ten.
+    fields = [F.signum(c) * F.log1p(F.abs(c)) for c in (F.coalesce(F.col(x).cast("double"), F.lit(0.0)) for x in known)]
+    loans = cut_lineage(loans.select(
+        "id", "label", F.col("issue_dInt").alias("year"), *[c.alias(x) for x, c in zip(known, fields)],
+        *[F.isnull(x).cast("double").alias(f"{x}_missing") for x in known]))
+    newest = loans.agg(F.max("year")).first()[0]
+    inputs = [*known, *[f"{x}_missing" for x in known]]
+    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="raw"),
+                             StandardScaler(inputCol="raw", outputCol="features"),
+                             LogisticRegression(regParam=0.01)]).fit(loans.filter(F.col("year") < newest))
+    out = work_path(spark, "loan_risk")
+    model.write().save(f"{out}/model")
+    scored = cut_lineage(model.transform(loans.filter(F.col("year") == newest).dropDuplicates(["id"])).select(
+        "id", "label", vector_to_array("probability")[1].alias("good_probability")))
+    area = BinaryClassificationEvaluator(rawPredictionCol="good_probability").evaluate(scored)
+    spark.createDataFrame([(area,)], "area_under_roc double").write.json(f"{out}/quality")
+    return scored
+
+
 NODE_COLUMNS = "node_id int, feature string, threshold double, left_id int, right_id int, prediction double"
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.operators import orders as O
-from skein.session import work_path
+from skein.session import cut_lineage, work_path
 from skein.sources.tables import read_table, write_table
 
 
@@ -36,6 +37,30 @@ def order_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.match_counts(read_table(spark, data_dir, "food_orders"), ["user_id", "food_item"])
 
 
+def place_orders(forms: DataFrame, menu: DataFrame, table_dir: str | None = None) -> DataFrame:
+    """Turn order forms (``food_order_id``, ``user_id``, ``quantities`` by item id) into
+    priced lines, one for each item on the form, and append them to the table at
+    ``table_dir`` (a new one if none is given).
+
+    A form with a missing or negative quantity is rejected whole; the quarantine beside
+    the table names the item and the reason.  Names and prices come from the menu."""
+    spark = forms.sparkSession
+    out = table_dir or work_path(spark, "placed_orders")
+    wrong = F.filter(F.map_entries("quantities"), lambda e: e["value"].isNull() | (e["value"] < 0))
+    checked = forms.withColumn("_wrong", wrong)
+    rejects = checked.select("food_order_id", F.inline("_wrong")).select(
+        "food_order_id", F.concat(F.lit("quantity of item "), "key").alias("field"),
+        F.when(F.isnull("value"), "missing").otherwise("negative").alias("reason"))
+    write_table(rejects, f"{out}/rejects", mode="append")
+    lines = (checked.filter(F.size("_wrong") == 0)
+             .select("food_order_id", "user_id", F.explode("quantities").alias("item_id", "quantity"))
+             .join(menu.select(F.col("id").alias("item_id"), "food_item", "price"), "item_id")
+             .select("food_order_id", "item_id", "user_id", "food_item", "price", "quantity"))
+    lines = cut_lineage(lines)
+    write_table(lines, f"{out}/orders", mode="append")
+    return lines
+
+
 USER_ORDER_LISTING_SQL = (
     "SELECT id, food_order_id, food_item, price, quantity FROM food_orders "
     "WHERE user_id = 'guest' AND quantity IS NOT NULL AND quantity >= 1 AND quantity > 0")
