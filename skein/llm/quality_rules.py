@@ -18,8 +18,8 @@ from skein.llm.textbytes import PrefixHash, Words, flat, mix, slices
 from skein.session import cut_lineage
 
 MIN_WORDS = 50
-#: Documents that a group needs for limits of its own.
-MIN_GROUP = 200
+#: With so many documents, a group's own limits weigh as much as those of the level above.
+HALF_WEIGHT = 200
 #: Each measure with the least distance between a group's upper quartile and its limit.
 MEASURES = {"symbols": 0.05, "repeats": 0.15, "lines": 0.15, "capitals": 0.1, "marks": 0.1}
 #: Distances between the quartiles that a limit lies above the upper one.
@@ -106,9 +106,9 @@ def shares() -> dict[str, Column]:
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Upper limits of the measures for each (``lang``, ``source``) of ``measured``.
 
-    One sketch of each measure is built for each group.  A group with too few
-    documents takes the limits of its language, and a small language those of all
-    documents, both from the same sketches merged."""
+    One sketch of each measure is built for each group.  Its limits are blended with
+    those of its language, and these with those of all documents, both from the same
+    sketches merged: the more documents a group has, the more its own limits weigh."""
     own = cut_lineage(measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in MEASURES]))
     # One row for each level above a group: (lang, null) and (null, null).
@@ -118,18 +118,22 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         return (high + F.greatest(F.lit(least), FENCE * (high - low))).alias(name)
 
+    def blend(n: str, own: Column, above: Column) -> Column:
+        return (F.col(n) * own + HALF_WEIGHT * above) / (F.col(n) + HALF_WEIGHT)
+
     def limits(sketches: DataFrame, name: str, *keys: Column | str) -> DataFrame:
         return sketches.select(*keys, "n", F.struct(*[limit(*x) for x in MEASURES.items()]).alias(name))
 
     wide = limits(own.groupBy("lang").agg(*merged), "wide", F.col("lang").alias("_lang"))
-    wide = wide.withColumn("wide", F.when(F.col("n") >= MIN_GROUP, F.col("wide"))).drop("n")
+    wide = wide.withColumnRenamed("n", "n_wide")
     # A single row, which every group may fall back on.
     whole = limits(own.agg(*merged), "whole", F.lit(1).alias("_one")).drop("n")
     return (limits(own, "own", "lang", "source")
             .join(wide, F.col("lang").eqNullSafe(F.col("_lang")))
             .withColumn("_one", F.lit(1)).join(F.broadcast(whole), "_one")
-            .select("lang", "source", F.coalesce(F.when(F.col("n") >= MIN_GROUP, F.col("own")),
-                                                 "wide", "whole").alias("limits")))
+            .select("lang", "source", F.struct(*[
+                blend("n", F.col(f"own.{x}"), blend("n_wide", F.col(f"wide.{x}"), F.col(f"whole.{x}"))).alias(x)
+                for x in MEASURES]).alias("limits")))
 
 
 def filter_by_rules(docs: DataFrame) -> DataFrame:

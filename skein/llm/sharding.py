@@ -72,18 +72,27 @@ def curve_index(levels: Sequence[Column], bits: int) -> Column:
 
 
 def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number in the column's own order: the first six bytes of a string, the
-    value itself of other types; null comes first."""
-    kind = dict(df.dtypes)[name]
+    """A number in the order of a column that isn't a string; null comes first."""
     col = F.col(f"`{name}`")
-    if kind == "string":
-        col = F.conv(F.rpad(F.substring(F.hex(col), 1, 12), 12, "0"), 16, 10)
-    elif kind == "date":
-        col = F.unix_date(col)
-    number = col.cast("double")
+    number = (F.unix_date(col) if dict(df.dtypes)[name] == "date" else col).cast("double")
     return F.coalesce(F.when(~F.isnan(number), number), F.lit(-1e300))
 
 
+def _first_values(df: DataFrame, name: str, levels: int) -> list[str]:
+    """The first string of each of up to ``levels`` runs of ``name`` with near equal row
+    counts.  Distinct values are counted and sorted in ranges, whose sums are added up."""
+    counts = df.select(F.col(f"`{name}`").alias("value")).filter("value IS NOT NULL").groupBy("value").count()
+    dealt = cut_lineage(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = dealt.groupBy("range").agg(F.sum("count").alias("rows")).select(
+        "range", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"),
+        F.sum("rows").over(Window.partitionBy()).alias("total"))
+    last = F.col("before") + F.sum("count").over(Window.partitionBy("range").orderBy("value")) - 1
+    runs = (dealt.join(ranges, "range").select("value", F.floor(last * levels / F.col("total")).alias("level"))
+            .groupBy("level").agg(F.min("value").alias("first")))
+    return [r["first"] for r in runs.orderBy("level").collect()]
+
+
 def hilbert_shards(df: DataFrame, dims: Sequence[str], order: str, shards: int,
                    bits: int = 5) -> DataFrame:
     """Every row of ``df`` with its ``shard`` and its ``slot`` in it.
@@ -100,16 +109,21 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], order: str, shards: int,
     (``shard``, ``slot``, ``curve_index``) are replaced.
     """
     df = df.drop("shard", "slot", "curve_index")
-    numbers = [_ordinal(df, name) for name in dims]
+    names = {name: f"_level{i}" for i, name in enumerate(dims)}
+    texts = [name for name in dims if dict(df.dtypes)[name] == "string"]
+    numbers = {names[name]: _ordinal(df, name) for name in dims if name not in texts}
     share = [i / (1 << bits) for i in range(1, 1 << bits)]
     # At most 2**bits - 1 cut points for each column reach the driver.
-    cuts = df.agg(*[F.percentile_approx(x, share, 1000).alias(f"c{i}")
-                    for i, x in enumerate(numbers)]).first()
+    cuts = df.agg(F.lit(0), *[F.percentile_approx(x, share, 1000).alias(name) for name, x in numbers.items()]).first()
     # Each step is a projection of its own, so no number is worked out twice for a row.
-    names = [f"_level{i}" for i in range(len(dims))]
-    levels = {name: sum(((F.col(name) > F.lit(cut)).cast("int") for cut in sorted(set(found or []))), F.lit(0))
-              for name, found in zip(names, cuts)}
-    placed = (df.withColumns(dict(zip(names, numbers))).withColumns(levels)
+    levels = {name: sum(((F.col(name) > F.lit(cut)).cast("int") for cut in sorted(set(cuts[name] or []))), F.lit(0))
+              for name in numbers}
+    for name in texts:
+        firsts = _first_values(df, name, (1 << bits) - 1)
+        levels[names[name]] = F.coalesce(
+            sum(((F.col(f"`{name}`") >= F.lit(x)).cast("int") for x in firsts), F.lit(0)), F.lit(0))
+    names = list(names.values())
+    placed = (df.withColumns(numbers).withColumns(levels)
               .withColumn("curve_index", curve_index([F.col(x) for x in names], bits)).drop(*names))
     stored = cut_lineage(placed.orderBy("curve_index", F.col(f"`{order}`"))
                          .withColumn("_at", F.monotonically_increasing_id()))

@@ -79,6 +79,25 @@ def test_shards_hold_every_row_evenly(docs):
     assert sharding.hilbert_shards(docs.limit(0), ["lang"], "doc_id", 4).count() == 0
 
 
+def test_values_with_a_common_beginning_get_levels_of_their_own(spark):
+    rows = [(i, f"source-of-texts-{i % 8}" if i % 9 else None) for i in range(720)]
+    found = sharding.hilbert_shards(spark.createDataFrame(rows, "id bigint, source string"), ["source"], "id", 4)
+    assert len({(r.source, r.curve_index) for r in found.collect()}) == 9 == len({r.curve_index for r in found.collect()})
+    assert found.filter("source IS NULL").agg({"curve_index": "max"}).first()[0] == 0
+
+
+def test_limits_move_smoothly_with_the_size_of_a_group(spark):
+    """The same kind of texts in groups of 199 and 201 documents get nearly the same limits."""
+    measures = {m: 0.1 for m in quality_rules.MEASURES}
+    rows = [("en", source, *[x * (i % 10) for x in measures.values()])
+            for source, n in (("a", 199), ("b", 201), ("c", 3000)) for i in range(n)]
+    rows = [r if r[1] != "c" else (*r[:2], *[x / 9 for x in r[2:]]) for r in rows]
+    table = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{m} double" for m in measures))
+    limits = {r.source: r.limits for r in quality_rules.adaptive_limits(table).collect()}
+    for m in measures:
+        assert limits["c"][m] < limits["a"][m] <= limits["b"][m] < 1.02 * limits["a"][m]
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
