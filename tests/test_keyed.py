@@ -232,18 +232,20 @@ def test_copartitioned_join_needs_no_extra_exchange(spark):
 
 def test_annotate_corpus_with_inline_model(spark):
     from skein.operators import text as X
-    docs = spark.createDataFrame([(1, "Ann met Bob."), (2, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "Ann met Bob."), (2, ""), (3, None)], "doc_id long, text string")
 
     def factory():
         def model(text):
-            out = [{"sent_id": 0, "pos": i, "token": t, "lemma": t.lower(),
-                    "tag": "P" if t[0].isupper() else None}
-                   for i, t in enumerate(text.rstrip(".").split())]
-            if len(out) >= 3:
-                out.append({"sent_id": 0, "subject": "Ann", "relation": "meet", "object": "Bob"})
+            words = text.rstrip(".").split()
+            place = [{"sent_id": 0, "pos": i, "text": t} for i, t in enumerate(words)]
+            out = [{"kind": "token", "lemma": x["text"].lower(), **x} for x in place]
+            out += [{"kind": "tag", "tag": "P", **x} for x in place if x["text"][0].isupper()]
+            if len(words) >= 3:
+                out.append({"kind": "relation", "tag": "P", "relation": "meet", "object": "Bob", "object_tag": "P",
+                            "is_prefix_be": False, **place[0]})
             return out
         return model
 
     tokens, tags, rels = X.annotation_tables(X.annotate_corpus(docs, factory))
     assert tokens.count() == 3 and tags.count() == 2
-    assert [tuple(r) for r in rels.collect()] == [(1, 0, "Ann", "meet", "Bob")]
+    assert [tuple(r) for r in rels.collect()] == [(1, 0, 0, "Ann", "P", "meet", "Bob", "P", False)]
