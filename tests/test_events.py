@@ -14,6 +14,7 @@ from tests.oracle import assert_same
 CASES = [
     (E.ingest_news_events, E.INGEST_NEWS_EVENTS_SQL),
     (E.rank_events_by_goldstein, E.RANK_EVENTS_BY_GOLDSTEIN_SQL),
+    (E.country_relations_monthly, E.COUNTRY_RELATIONS_MONTHLY_SQL),
     (E.event_actor_counts, E.EVENT_ACTOR_COUNTS_SQL),
     (E.duplicate_event_lines, E.DUPLICATE_EVENT_LINES_SQL),
     (E.event_totals, E.EVENT_TOTALS_SQL),

@@ -100,3 +100,16 @@ def test_node_table_predicts_what_the_tree_predicts(spark, sf001):
     want = model.transform(complete).groupBy("id", "prediction").count()
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
     assert want.select("prediction").distinct().count() == 2
+
+
+def test_risk_at_application_ignores_what_comes_later(spark, sf001, tmp_path):
+    later = ["loan_status", "pymnt_plan", "out_prncp", "total_pymnt", "total_rec_prncp", "total_rec_int",
+             "total_rec_late_fee", "recoveries", "collection_recovery_fee", "last_pymnt_amnt"]
+    raw = spark.read.parquet(f"{sf001}/loan_applications.parquet")
+    first = {r.id: r.good_probability for r in LP.loan_risk_at_application(spark, sf001).collect()}
+    scored = F.col("id").isin(list(first))
+    raw.withColumns({c: F.when(scored, F.lit("7")).otherwise(F.col(c)) for c in later}) \
+        .write.parquet(f"{tmp_path}/loan_applications.parquet")
+    again = {r.id: r.good_probability for r in LP.loan_risk_at_application(spark, str(tmp_path)).collect()}
+    assert again.keys() == first.keys() and all(0 <= p <= 1 for p in first.values())
+    assert all(abs(again[i] - first[i]) < 1e-6 for i in first)

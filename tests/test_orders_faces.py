@@ -72,3 +72,18 @@ def test_count_error_value(spark):
                                   "path string, model string, found_count int")
     row = I.count_error(truth, found).first()
     assert row.images == 3 and abs(row.mean_error - (0 + 0.5 + 0) / 3) < 1e-12
+
+
+def test_orders_are_placed_or_rejected_whole(spark):
+    from skein.plans.orders import place_orders
+    from skein.session import work_path
+    forms = spark.createDataFrame([(1, "u", {1: 2, 2: 0}), (2, "v", {1: 1, 2: -1}), (3, "w", {1: None})],
+                                  "food_order_id bigint, user_id string, quantities map<bigint, bigint>")
+    menu = spark.createDataFrame([(1, "soup", 5), (2, "tea", 2)], "id bigint, food_item string, price bigint")
+    table = work_path(spark, "placed")
+    want = [(1, 1, "u", "soup", 5, 2), (1, 2, "u", "tea", 2, 0)]
+    assert sorted(map(tuple, place_orders(forms, menu, table).collect())) == want
+    place_orders(forms.filter("food_order_id = 1"), menu, table)
+    assert sorted(map(tuple, spark.read.parquet(f"{table}/orders").collect())) == sorted(want * 2)
+    rejects = spark.read.parquet(f"{table}/rejects").collect()
+    assert sorted(map(tuple, rejects)) == [(2, "quantity of item 2", "negative"), (3, "quantity of item 1", "missing")]
