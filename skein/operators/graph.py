@@ -333,6 +333,12 @@ def same_as_rule(facts: DataFrame, groups: DataFrame) -> DataFrame:
 RULES = ("subclass", "subproperty", "inverse", "transitive", "same_as", "defined_class")
 
 
+def _derives_aliases(schema: Schema) -> bool:
+    """Whether the sub-property or inverse rules can add sameAs statements."""
+    return (not schema.subproperty.filter(F.col("b") == SAME_AS).isEmpty()
+            or not schema.inverse.filter(F.col("b") == SAME_AS).isEmpty())
+
+
 def _extends_schema(fresh: DataFrame, schema: Schema) -> bool:
     """Whether new statements say something of classes or properties that isn't known."""
     known = (schema.subclass.select(F.lit(SUBCLASS).alias("p"), F.col("a").alias("s"), F.col("b").alias("o"))
@@ -362,9 +368,7 @@ def entail(graph: DataFrame, rules: Sequence[str] = RULES, domain_range: bool =
     # Only the sub-property or inverse rules could add sameAs statements that
     # link different alias groups; without such schema entries the groups
     # never change.
-    regroup = groups is not None and (
-        not schema.subproperty.filter(F.col("b") == SAME_AS).isEmpty()
-        or not schema.inverse.filter(F.col("b") == SAME_AS).isEmpty())
+    regroup = groups is not None and _derives_aliases(schema)
     delta = g
     for _ in range(max_rounds):
         parts = []
@@ -393,6 +397,7 @@ def entail(graph: DataFrame, rules: Sequence[str] = RULES, domain_range: bool =
         if _extends_schema(fresh, schema):
             # All statements may have new consequences now.
             schema, delta = read_schema(g, max_rounds), g
+            regroup = groups is not None and _derives_aliases(schema)
         if regroup and _joins_groups(fresh, groups):
             groups = alias_groups(g, max_rounds)
     raise RoundLimitError(f"entailment did not converge in {max_rounds} rounds")
