@@ -27,7 +27,7 @@ from skein.sources.events import (
     events_from_lines,
     parse_event_lines,
 )
-from skein.sources.keyed import stored_versions
+from skein.sources.keyed import merge_rows, next_version, read_keyed, stored_versions
 from skein.sources.tables import read_table, spread, write_table, write_text
 
 HALF_YEAR_CUT = 20250630
@@ -74,52 +74,40 @@ def ingest_news_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_event_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of parsed events into a table keyed by event id.
+    """Merge a batch, of parsed events or of rows that this function gave, into ``current``.
 
-    The kept version has the greatest (date_added, source_file, line_no);
+    The kept version of an event has the greatest (date_added, source_file, line_no);
     ``versions`` adds up the valid lines carrying the id.  Both are
     associative, so the result does not depend on how files are batched.
-    Callers skip files already merged, which makes a second merge of the
-    same file a no-op.
     """
-    keep = ["date_added", "source_file", "line_no", "global_event_id", "day", "actor1_code",
-            "actor2_code", "event_code", "goldstein_scale", "num_mentions", "num_sources",
-            "num_articles", "source_url"]
-    new = batch.groupBy("global_event_id").agg(
-        F.max(F.struct(*[F.col(c) for c in keep])).alias("_best"),
-        F.count(F.lit(1)).alias("versions"))
+    order = ["date_added", "source_file", "line_no"]
+    columns = ["day", "actor1_code", "actor2_code", "event_code", "goldstein_scale", "num_mentions", "num_sources",
+               "num_articles", "date_added", "source_url", "source_file", "line_no"]
+    lines = F.col("versions") if "versions" in batch.columns else F.lit(1).cast("bigint").alias("versions")
+    rows = batch.select("global_event_id", *columns, lines)
     if current is not None:
-        old = current.select("global_event_id",
-                             F.struct(*[F.col(c) for c in keep]).alias("_best"), "versions")
-        new = new.unionByName(old).groupBy("global_event_id").agg(
-            F.max("_best").alias("_best"), F.sum("versions").alias("versions"))
-    cols = ["global_event_id", "day", "actor1_code", "actor2_code", "event_code",
-            "goldstein_scale", "num_mentions", "num_sources", "num_articles", "date_added",
-            "source_url", "source_file", "line_no"]
-    return new.select(*[F.col(f"_best.{c}").alias(c) for c in cols],
-                      F.col("versions").cast("bigint"))
+        rows = rows.unionByName(current)
+    best = F.max(F.struct(*order, *[c for c in columns if c not in order])).alias("_best")
+    return (rows.groupBy("global_event_id").agg(best, F.sum("versions").alias("versions"))
+            .select("global_event_id", *[f"_best.{c}" for c in columns], "versions"))
 
 
 def merge_event_files(spark: SparkSession, table_dir: str, events: DataFrame) -> DataFrame:
     """Merge parsed events into the keyed table at ``table_dir`` and return the table.
 
-    The table keeps a log of the files that it has taken in; files in it are left out, so
-    merging a file again changes nothing, in this session or a later one.  Each merge
-    writes a new version, which counts once its log is complete.
+    Each version of the table comes with a log of the files that it has taken in. Files in
+    it are left out, so merging a file again changes nothing, in this session or a later one.
     """
-    versions = stored_versions(spark, f"{table_dir}/files")
-    current = merged = None
-    if versions:
-        current = spark.read.parquet(f"{table_dir}/events/{versions[-1]}")
-        merged = spark.read.parquet(f"{table_dir}/files/{versions[-1]}")
+    versions = stored_versions(spark, table_dir)
+    merged = spark.read.parquet(f"{table_dir}/files/{versions[-1]}") if versions else None
+    if merged is not None:
         events = events.join(merged, "source_file", "left_anti")
     files = cut_lineage(events.select("source_file").distinct())
     if versions and files.isEmpty():
-        return current
-    version = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-    write_table(merge_event_versions(current, events), f"{table_dir}/events/{version}")
-    write_table(files if merged is None else files.unionByName(merged), f"{table_dir}/files/{version}")
-    return spark.read.parquet(f"{table_dir}/events/{version}")
+        return read_keyed(spark, table_dir)
+    # The log is written first: it counts only once the version of its name is complete.
+    write_table(files if merged is None else files.unionByName(merged), f"{table_dir}/files/{next_version(versions)}")
+    return merge_rows(spark, table_dir, merge_event_versions(None, events), ["global_event_id"], merge_event_versions)
 
 
 def upsert_news_events(spark: SparkSession, data_dir: str, batches: int = 2,

@@ -34,6 +34,31 @@ def test_a_later_write_replaces_a_key_whatever_its_stamp(spark):
     assert {r["k"]: r["v"] for r in read_keyed(spark, table).collect()} == {"a": "second", "b": "stays"}
 
 
+def test_a_write_touches_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = str(tmp_path / "keyed")
+    rows = spark.range(500).select(F.col("id").alias("k"), F.lit("old").alias("v"), F.lit(1).alias("last_updated"))
+    upsert(spark, table, rows, ["k"], buckets=8)
+    few = [(3, "new", 2), (3, "late", 3), (None, "none", 1), (900, "more", 1)]
+    upsert(spark, table, spark.createDataFrame(few, "k bigint, v string, last_updated int"), ["k"])
+    got = {r.k: r.v for r in read_keyed(spark, table).collect()}
+    assert got == {i: "old" for i in range(500)} | {3: "late", None: "none", 900: "more"}
+    assert len(list((tmp_path / "keyed/rows/v000001").glob("key_bucket=*"))) == 8
+    assert 1 <= len(list((tmp_path / "keyed/rows/v000002").glob("key_bucket=*"))) <= 3
+
+
+def test_keyed_tables_may_be_empty_and_broken_writes_do_not_count(spark, tmp_path):
+    table, schema = str(tmp_path / "keyed"), "k string, last_updated int, `a b` array<string>"
+    assert read_keyed(spark, table) is None
+    none = upsert(spark, table, spark.createDataFrame([], schema), ["k"])
+    assert none.count() == 0 and none.columns == ["k", "last_updated", "a b"]
+    upsert(spark, table, spark.createDataFrame([("x", 1, ["y"])], schema), ["k"])
+    # A version without its mark of completion, as a lost driver leaves it.
+    (tmp_path / "keyed/versions/v000003").mkdir()
+    assert [tuple(r) for r in read_keyed(spark, table).collect()] == [("x", 1, ["y"])]
+    upsert(spark, table, spark.createDataFrame([("z", 1, None)], schema), ["k"])
+    assert sorted(r.k for r in read_keyed(spark, table).collect()) == ["x", "z"]
+
+
 def test_item_names_must_be_text(spark):
     bodies = ['{"foodItem": 5}', '{"foodItem": "5"}', '{"foodItem": null}', '{"foodItem": "tea"}', "[1]", "tea", None]
     menu = spark.createDataFrame([("tea", 3)], "food_item string, price bigint")
