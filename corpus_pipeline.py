@@ -7,7 +7,7 @@ pieces of the token sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.decontaminate import find_contamination
@@ -39,11 +39,29 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").select(*COLUMNS)
 
 
+def without_spans(text: str, removed: str) -> Column:
+    """The column ``text`` without the byte spans in ``removed``, which are in order.  A character
+    that a span covers in part goes whole."""
+    data, size = F.col(text).cast("binary"), F.octet_length(text)
+    spans = F.arrays_zip(F.concat(F.array(F.lit(0)), F.col(f"{removed}.end")).alias("start"),
+                         F.concat(F.col(f"{removed}.start"), F.array(size)).alias("end"))
+
+    def rest_of(span: Column) -> Column:
+        start, end = span["start"].cast("int"), span["end"].cast("int")
+        # In hexadecimal, bytes within a character begin with 8 to B, and first bytes of longer ones with C to F.
+        after = F.hex(F.substring(data, start + 1, F.lit(3)))
+        before = F.hex(F.substring(data, F.greatest(end - 3, F.lit(0)) + 1, F.least(end, F.lit(3))))
+        first = start + F.length(F.regexp_extract(after, "^(?:[89AB].)*", 0)) / 2
+        last = end - F.length(F.regexp_extract(before, "(?:[CD].|E.(?:[89AB].)?|F.(?:[89AB].){0,2})$", 0)) / 2
+        length = F.greatest(last - first, F.lit(0)).cast("int")
+        return F.substring(data, first.cast("int") + 1, length).cast("string")
+
+    return F.array_join(F.transform(spans, rest_of), "")
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    # Bytes that a cut left of a split character are dropped with it.
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(without_spans("text", "removed"))
     return (remove_repeats(docs.select(*COLUMNS)).withColumn("text", text)
             .filter((F.size("removed") == 0) | (F.trim("text") != ""))
             .withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint")).select(*COLUMNS))
