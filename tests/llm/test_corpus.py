@@ -163,6 +163,38 @@ def test_training_corpus_keeps_one_of_copies_alike_by_four_fifths(spark):
         assert {r["doc_id"] for r in kept.collect()} == left
 
 
+def test_cut_texts_keep_whole_characters(spark):
+    rng, rows, want = random.Random(5), [], []
+    for _ in range(300):
+        # Replacement characters in the text itself stay, as do neighbours of a cut.
+        text = "".join(rng.choices("ab\ufffdé€\U0001f600\n", k=rng.randrange(1, 12)))
+        size = len(text.encode())
+        edges = sorted(rng.sample(range(size + 1), min(2 * rng.randrange(3), (size + 1) // 2 * 2)))
+        spans = list(zip(edges[::2], edges[1::2]))
+        rows.append((len(rows), text, spans))
+        ends = np.cumsum([0, *(len(c.encode()) for c in text)])
+        want.append("".join(c for c, a, b in zip(text, ends, ends[1:]) if all(b <= x or a >= y for x, y in spans)))
+    table = spark.createDataFrame(rows, "i int, text string, removed array<struct<start:bigint,end:bigint>>")
+    got = table.select("i", corpus_pipeline.without_spans("text", "removed").alias("left")).orderBy("i").collect()
+    assert [r["left"] for r in got] == want
+
+
+def test_the_repeats_stage_shortens_later_copies_only(spark):
+    passage = " ".join(f"é{i}€" for i in range(40))
+    rows = [(1, f"{passage} one", "en", "s", 0, "x", None), (2, f"\ufffd start {passage} two", "en", "s", 0, "x", None),
+            (3, passage, "en", "s", 0, "x", None), (4, None, None, None, None, None, None),
+            (5, "", "en", "s", 0, "x", None), (5, "", "en", "s", 0, "x", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    left = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert left.columns == corpus_pipeline.COLUMNS
+    got = sorted((r["doc_id"], r["text"], r["n_chars"]) for r in left.collect())
+    second = got[1][1]
+    assert got[0] == (1, f"{passage} one", len(passage) + 4)
+    assert second.startswith("\ufffd start") and second.endswith("two") and len(second) < 20 and got[1][2] == len(second)
+    assert got[2:] == [(4, None, 0), (5, "", 0), (5, "", 0)]
+    assert corpus_pipeline.cut_repeats(spark, docs.limit(0), "").isEmpty()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r["component"] for r in components(links).collect()} == {0}
