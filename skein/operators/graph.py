@@ -581,21 +581,30 @@ def graph_merge(*graphs: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def schema_to_ontology(df: DataFrame, base: str, class_name: str,
-                       groups: dict[str, str] | None = None) -> DataFrame:
+def schema_to_ontology(df: DataFrame, base: str, class_name: str, groups: dict[str, str] | None = None,
+                       allowed: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Describe a table's columns as vocabulary triples: the row class, one
     datatype property per column with its domain and XSD range, and an
-    optional grouping of columns into named parts (``{column: group}``)."""
-    spark = df.sparkSession
+    optional grouping of columns into named parts (``{column: group}``).
+
+    A column with ``allowed`` values (``{column: values}``, as text) has as its range
+    a datatype of its own, which lists them in the given order with ``owl:oneOf``.
+    """
     cls = base + class_name
     rows = [(cls, RDF_TYPE, OWL + "Class", "iri", None, None)]
     for f in df.schema.fields:
         tname = f.dataType.simpleString()
-        xsd = "decimal" if tname.startswith("decimal") else _XSD_BY_TYPE.get(tname, "string")
-        prop = base + f.name
+        xsd = XSD + ("decimal" if tname.startswith("decimal") else _XSD_BY_TYPE.get(tname, "string"))
+        prop, values = base + f.name, (allowed or {}).get(f.name)
         rows += [(prop, RDF_TYPE, OWL + "DatatypeProperty", "iri", None, None),
                  (prop, DOMAIN, cls, "iri", None, None),
-                 (prop, RANGE, XSD + xsd, "iri", None, None)]
+                 (prop, RANGE, xsd if values is None else f"{prop}_values", "iri", None, None)]
+        if values is not None:
+            cells = [(f"_:{f.name}_{i}", "bnode") for i in range(len(values))] + [(RDF + "nil", "iri")]
+            rows += [(f"{prop}_values", RDF_TYPE, RDFS + "Datatype", "iri", None, None),
+                     (f"{prop}_values", OWL + "oneOf", *cells[0], None, None)]
+            for value, (cell, _), following in zip(values, cells, cells[1:]):
+                rows += [(cell, RDF_FIRST, value, "literal", xsd, None), (cell, RDF_REST, *following, None, None)]
         if groups and f.name in groups:
             rows.append((prop, RDFS + "member", base + groups[f.name], "iri", None, None))
-    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in COLUMNS))
+    return df.sparkSession.createDataFrame(rows, ", ".join(f"{c} string" for c in COLUMNS))

@@ -129,8 +129,16 @@ def test_graph_helpers(spark):
     assert [tuple(r) for r in both.collect()] == [("s", "a", "KingLear")]
     assert G.graph_merge(g, g).count() == 2
     onto = G.schema_to_ontology(spark.createDataFrame([(1, "x")], "k long, v string"),
-                                "http://d/", "Row", {"v": "Item"})
-    assert onto.filter(F.col("p") == G.RANGE).count() == 2
+                                "http://d/", "Row", {"v": "Item"}, {"v": ["x", "y"]})
+    k, v, own = "http://d/k", "http://d/v", "http://d/v_values"
+    resources = [("http://d/Row", G.RDF_TYPE, G.OWL + "Class"),
+                 *[(c, G.RDF_TYPE, G.OWL + "DatatypeProperty") for c in (k, v)],
+                 *[(c, G.DOMAIN, "http://d/Row") for c in (k, v)], (k, G.RANGE, G.XSD + "long"), (v, G.RANGE, own),
+                 (own, G.RDF_TYPE, G.RDFS + "Datatype"), (own, G.OWL + "oneOf", "_:v_0"), ("_:v_0", G.RDF_REST, "_:v_1"),
+                 ("_:v_1", G.RDF_REST, G.RDF + "nil"), (v, G.RDFS + "member", "http://d/Item")]
+    want = [(*t, "bnode" if t[2].startswith("_:") else "iri", None, None) for t in resources]
+    want += [(f"_:v_{i}", G.RDF_FIRST, x, "literal", G.XSD + "string", None) for i, x in enumerate("xy")]
+    assert sorted(map(str, (tuple(r) for r in onto.collect()))) == sorted(map(str, want))
 
 
 def test_text_and_order_helpers(spark):
