@@ -31,6 +31,8 @@ LEAST, GRAM = 50, 25
 SPAN = LEAST - GRAM + 1
 #: Bytes of text for each group of names, and groups of snippets for each of those.
 NAMES_BYTES, SNIPPET_GROUPS = 16 << 20, 8
+#: Compressed bytes of text that one task handles at a time, about a third of the text.
+BLOCK_BYTES = 8 << 20
 #: A name on more snippets is split by a second one.
 FREQUENT = 100_000
 
@@ -143,10 +145,22 @@ def _views(data: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, width)[start]
 
 
+def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row groups of each file, as ``path#number``."""
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            where, name = locate(path)
+            with where.open_input_file(name) as source:
+                count = pq.ParquetFile(source).num_row_groups
+            yield pa.RecordBatch.from_arrays([pa.array([f"{path}#{i}" for i in range(count)], pa.string())], ["path"])
+
+
 def _block(path: str, columns: list[str] | None = None) -> Iterator[pa.RecordBatch]:
+    path, number = path.rsplit("#", 1)
     where, name = locate(path)
     with where.open_input_file(name) as source:
-        yield from slices(pq.ParquetFile(source).iter_batches(512, columns=columns), "text")
+        rows = pq.ParquetFile(source).iter_batches(512, row_groups=[int(number)], columns=columns)
+        yield from slices(rows, "text")
 
 
 def _ids(part: pa.RecordBatch) -> np.ndarray:
@@ -373,29 +387,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null and short texts stay as they are (``kept`` is empty for null); rows with the
     same id don't affect each other, and null ids count as last.  Input columns
     named like the added ones are replaced; an empty table gives an empty result."""
-    blocks = cut_lineage(docs.drop("removed", "kept"), compression="zstd")
-    size = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    stored = cut_lineage(docs.drop("removed", "kept"), compression="zstd", **{"parquet.block.size": BLOCK_BYTES})
+    size = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // NAMES_BYTES + 1
-    # One row for each stored file; tasks read the files themselves, so texts never shuffle.
-    files = cut_lineage(blocks.select(F.col("_metadata.file_path").alias("path")).distinct())
-    each = files.repartition(max(1, files.count()), "path")
+    # One row for each block of a stored file; tasks read the files themselves, so texts never shuffle.
+    files = stored.select(F.col("_metadata.file_path").alias("path")).distinct()
+    blocks = cut_lineage(files.mapInArrow(_list_blocks, "path string"))
+    count = max(1, blocks.count())
 
-    def dealt(df: DataFrame, key: str) -> DataFrame:
-        return df.repartition(key).sortWithinPartitions(key)
+    def dealt(df: DataFrame, key: str, parts: int) -> DataFrame:
+        # As many parts as the texts need, so that more text means more tasks, not larger ones.
+        return df.repartition(parts, key).sortWithinPartitions(key)
 
-    names = each.mapInArrow(_names(groups), "bucket bigint, path string, names binary")
-    names = cut_lineage(dealt(names, "bucket").mapInArrow(
+    names = blocks.repartition(count, "path").mapInArrow(_names(groups), "bucket bigint, path string, names binary")
+    names = cut_lineage(dealt(names, "bucket", groups).mapInArrow(
         _repeated_names, "path string, names binary, often binary"))
-    sent = dealt(names, "path").mapInArrow(
+    sent = dealt(names, "path", count).mapInArrow(
         _send_snippets(groups * SNIPPET_GROUPS), "bucket bigint, path string, key binary, low binary, "
         "high binary, size binary, text binary")
-    found = cut_lineage(dealt(sent, "bucket").mapInArrow(_earlier_copies, "path string, found binary"))
-    told = (files.unionByName(names, allowMissingColumns=True)
+    found = cut_lineage(dealt(sent, "bucket", 2 * groups).mapInArrow(_earlier_copies, "path string, found binary"))
+    told = (blocks.unionByName(names, allowMissingColumns=True)
             .unionByName(found, allowMissingColumns=True))
-    result = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in blocks.schema)}, " \
+    result = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in stored.schema)}, " \
         "removed array<struct<start:bigint,end:bigint>>, kept binary"
     schema = to_arrow_schema(docs.sparkSession.createDataFrame([], result).schema)
-    return dealt(told, "path").mapInArrow(_remove(schema), result)
+    return dealt(told, "path", count).mapInArrow(_remove(schema), result)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,6 +200,17 @@ def test_components_of_a_long_chain(spark):
     assert {r["component"] for r in components(links).collect()} == {0}
 
 
+def test_repeats_of_one_large_file_are_found_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("skein.llm.repeats.BLOCK_BYTES", 1 << 16)
+    # Random letters made up for the test, so that they hardly compress; each text comes twice.
+    letters = np.random.default_rng(0).integers(97, 123, (400, 2000), np.uint8)
+    texts = [x.tobytes().decode() for x in letters]
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id bigint, text string").coalesce(1)
+    got = remove_repeats(docs).select("doc_id", F.length("kept"), F.spark_partition_id()).collect()
+    assert {r[0]: r[1] for r in got} == {i: 2000 if i < 400 else 0 for i in range(800)}
+    assert len({r[2] for r in got}) > 1
+
+
 def test_maximal_repeats_with_all_occurrences():
     texts = [b"xabcabcy", b"zabcab", b"abc"]
     at = np.cumsum([0, *map(len, texts)])
