@@ -53,3 +53,20 @@ def test_stream_matches_batch_and_restarts(spark, odd, tmp_path):
     assert {(r.day, r.actor1_code): r.events for r in counts.collect()} == want
     rejects = spark.read.parquet(f"{root}/out/rejects")
     assert rejects.count() == lines.count() - events.count()
+
+
+def _backlog(spark, sf001, tmp_path):
+    """Many small files that wait in the landing folder."""
+    E.load_lines(spark, sf001).repartition(40).write.parquet(f"{tmp_path}/files")
+    return f"{tmp_path}/files", f"{tmp_path}/out"
+
+
+def test_daily_counts_take_a_backlog_of_small_files_at_once(spark, sf001, tmp_path):
+    landing, out = _backlog(spark, sf001, tmp_path)
+    counts = run_daily_actor_counts(spark, landing, out)
+    want = events_from_lines(E.load_lines(spark, sf001)).select("day", "actor1_code", "global_event_id").distinct()
+    assert counts.agg(F.sum("events")).first()[0] == want.count()
+    assert os.listdir(f"{out}/counts/delta") == ["batch=0"]
+    parts = run_daily_actor_counts(spark, landing, f"{out}/parts", files_per_batch=16)
+    assert len(os.listdir(f"{out}/parts/counts/delta")) == 3
+    assert sorted(parts.collect()) == sorted(counts.collect())
