@@ -70,3 +70,13 @@ def test_daily_counts_take_a_backlog_of_small_files_at_once(spark, sf001, tmp_pa
     parts = run_daily_actor_counts(spark, landing, f"{out}/parts", files_per_batch=16)
     assert len(os.listdir(f"{out}/parts/counts/delta")) == 3
     assert sorted(parts.collect()) == sorted(counts.collect())
+
+
+def test_newest_events_take_a_backlog_of_small_files_at_once(spark, sf001, tmp_path):
+    landing, out = _backlog(spark, sf001, tmp_path)
+    table = run_event_stream(spark, landing, out)
+    got = {r.global_event_id: (r.date_added, r.source_file, r.line_no) for r in table.collect()}
+    assert got == _expected_latest(events_from_lines(E.load_lines(spark, sf001)))
+    assert os.listdir(f"{out}/events/delta") == ["batch=0"]
+    parts = run_event_stream(spark, landing, f"{out}/parts", files_per_batch=16)
+    assert sorted(parts.collect()) == sorted(table.collect())
