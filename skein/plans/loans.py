@@ -198,10 +198,15 @@ def loan_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_model(spark: SparkSession, data_dir: str, name: str):
+    """The tuned classifier ``name`` of ``loan_default_models``; fitted, by itself, if it isn't stored."""
     from pyspark.ml import PipelineModel
     path = f"{_model_dir(spark, data_dir)}/{name}"
     if not path_exists(spark, path):
-        loan_default_models(spark, data_dir)
+        train = train_test(spark, data_dir)[0].persist()
+        try:
+            tune(train, name)[0].write().overwrite().save(path)
+        finally:
+            train.unpersist()
     return PipelineModel.load(path)
 
 

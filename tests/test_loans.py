@@ -113,3 +113,17 @@ def test_risk_at_application_ignores_what_comes_later(spark, sf001, tmp_path):
     again = {r.id: r.good_probability for r in LP.loan_risk_at_application(spark, str(tmp_path)).collect()}
     assert again.keys() == first.keys() and all(0 <= p <= 1 for p in first.values())
     assert all(abs(again[i] - first[i]) < 1e-6 for i in first)
+
+
+def test_a_model_table_fits_only_its_own_classifier(spark, odd, monkeypatch):
+    fitted = []
+
+    def fit(train, name):
+        fitted.append(name)
+        raise InterruptedError
+
+    monkeypatch.setattr(LP, "path_exists", lambda *_: False)
+    monkeypatch.setattr(LP, "tune", fit)
+    with pytest.raises(InterruptedError):
+        LP.loan_model_table_tree(spark, odd)
+    assert fitted == ["tree"]
