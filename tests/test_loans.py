@@ -115,7 +115,8 @@ def test_risk_at_application_ignores_what_comes_later(spark, sf001, tmp_path):
     assert all(abs(again[i] - first[i]) < 1e-6 for i in first)
 
 
-def test_a_model_table_fits_only_its_own_classifier(spark, odd, monkeypatch):
+@pytest.mark.parametrize("job,name", [(LP.loan_model_table_tree, "tree"), (LP.loan_model_table, "logistic")])
+def test_a_model_table_fits_only_its_own_classifier(spark, odd, monkeypatch, job, name):
     fitted = []
 
     def fit(train, name):
@@ -125,5 +126,5 @@ def test_a_model_table_fits_only_its_own_classifier(spark, odd, monkeypatch):
     monkeypatch.setattr(LP, "path_exists", lambda *_: False)
     monkeypatch.setattr(LP, "tune", fit)
     with pytest.raises(InterruptedError):
-        LP.loan_model_table_tree(spark, odd)
-    assert fitted == ["tree"]
+        job(spark, odd)
+    assert fitted == [name]
