@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skein.session import work_path
+from skein.sources.ntriples import load_ntriples
 from skein.sources.rdfxml import rdfxml_statements, read_rdfxml, write_rdfxml
 from skein.sources.turtle import Damaged, load_turtle, parse_statement, parse_turtle
 
@@ -79,3 +80,13 @@ def test_rdfxml_holds_what_it_can_and_names_the_rest(spark):
                                     for i in (1, 2)]).first()
     want = {tuple({"_:f/n1": blank[0], "_:f/n2": blank[1]}.get(v, v) for v in row) for row in good}
     assert {tuple(r) for r in read_rdfxml(spark, path).collect()} == want
+
+
+def test_one_match_gives_all_parts_of_a_statement(spark):
+    lines = spark.createDataFrame([("f", 1, '<a> <b> "x"@en .'), ("f", 2, "_:q <b> <c> ."), ("f", 3, "<a> <b>")],
+                                  "file_name string, line_no long, line string")
+    triples, rejects = load_ntriples(lines)
+    assert {tuple(r) for r in triples.collect()} == {("a", "b", "x", "literal", None, "en"),
+                                                     ("_:f/q", "b", "c", "iri", None, None)}
+    assert [r["line_no"] for r in rejects.collect()] == [3]
+    assert "regexp_extract(" not in triples._jdf.queryExecution().optimizedPlan().toString()
